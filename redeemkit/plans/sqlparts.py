@@ -124,3 +124,25 @@ FROM s {FEATURE_JOINS}"""
 def warm_pairs(window) -> str:
     return f"""SELECT DISTINCT user_id, merchant_id FROM ({CLASSIFIED}) c
 WHERE event_class IS NOT NULL AND anchor_date BETWEEN {d(window.start)} AND {d(window.cutoff)}"""
+
+
+def auc_sql(source: str, keys: list[str]) -> str:
+    """Rows, positives and AUC per group of ``source`` (columns keys, score,
+    label), as the share of (positive, negative) pairs the positive wins,
+    ties counting one half.  Rows with a null score are left out."""
+    k = ", ".join(keys)
+    join = " AND ".join(f"a.{c} = b.{c}" for c in keys)
+    a_keys = ", ".join(f"a.{c}" for c in keys)
+    g_keys = ", ".join(f"g.{c}" for c in keys)
+    return f"""WITH t AS (SELECT {k}, score, count(*) AS n,
+    count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM ({source}) src WHERE score IS NOT NULL GROUP BY {k}, score),
+g AS (SELECT {k}, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(pos) AS BIGINT) AS positives,
+    sum(neg) AS negatives FROM t GROUP BY {k}),
+w AS (SELECT {a_keys}, sum(a.pos * b.neg * CASE WHEN a.score > b.score THEN 1.0
+    WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS wins
+  FROM t a JOIN t b ON {join} GROUP BY {a_keys})
+SELECT {g_keys}, g.rows, g.positives,
+  CASE WHEN g.positives > 0 AND g.negatives > 0
+       THEN w.wins / (g.positives * g.negatives) END AS auc
+FROM g JOIN w USING ({k})"""
