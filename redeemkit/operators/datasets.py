@@ -43,8 +43,10 @@ def _warm_flag(window: FeatureWindow):
     return F.coalesce(cond, F.lit(False))
 
 
-def _finish(rows: DataFrame, lookup: DataFrame, leading: list[str], tail: list[str]) -> DataFrame:
-    joined = rows.join(lookup, PAIR_KEYS, "left").fillna(0, subset=FEATURE_COUNT_COLUMNS)
+def finish_features(joined: DataFrame, leading: list[str], tail: list) -> DataFrame:
+    """Select ``leading`` columns, the 22 features and ``tail`` from rows joined
+    to their lookups: absent counts become 0, f9 and f10 come from the row."""
+    joined = joined.fillna(0, subset=FEATURE_COUNT_COLUMNS)
     features = []
     for name, kind in FEATURE_FIELDS:
         if name == "f9":
@@ -70,7 +72,7 @@ def labelled_set(log: DataFrame, window: FeatureWindow) -> DataFrame:
     lookup = feature_lookup(pairs.withColumn("wanted", F.col("wanted") > 0))
     rows = (classified.filter("_sampled")
             .withColumn("label", purchase_label("purchase_date", window.label_start)))
-    return _finish(rows, lookup, LOG_COLUMNS, ["label"])
+    return finish_features(rows.join(lookup, PAIR_KEYS, "left"), LOG_COLUMNS, ["label"])
 
 
 def training_set(log: DataFrame, window: FeatureWindow = TRAIN) -> DataFrame:
@@ -117,7 +119,8 @@ def scoring_set(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCORING
     """
     lookup = scoring_lookup(log, rows, window)
     tail = [F.coalesce("warm", F.lit(0)).cast("int").alias("is_warm")] if keep_warm_flag else []
-    return _finish(rows.select(*SCORING_COLUMNS), lookup, SCORING_COLUMNS, tail)
+    joined = rows.select(*SCORING_COLUMNS).join(lookup, PAIR_KEYS, "left")
+    return finish_features(joined, SCORING_COLUMNS, tail)
 
 
 def cold_start_features(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCORING) -> DataFrame:
