@@ -26,9 +26,10 @@ def _slices(df: DataFrame, slices: int | None) -> int:
 
 
 def prefix_sums(df: DataFrame, keys: list[str], order_col: str, values: list[str],
-                slices: int | None = None) -> DataFrame:
+                slices: int | None = None, totals: bool = False) -> DataFrame:
     """Add ``<v>_before``: the sum of ``v`` over rows of the same ``keys`` group
     with a smaller ``order_col``.  ``order_col`` must be unique within a group.
+    With ``totals`` also add ``<v>_total``, the sum over the whole group.
 
     The range-partitioned table is checkpointed so that the slice number of a
     row reads the same in both consumers and after an executor loss.
@@ -40,14 +41,18 @@ def prefix_sums(df: DataFrame, keys: list[str], order_col: str, values: list[str
         .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(*df.columns, "_slice", *[
         F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_in_{v}") for v in values])
-    totals = ranged.groupBy(*keys, "_slice").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    slice_totals = ranged.groupBy(*keys, "_slice").agg(
+        *[F.sum(v).alias(f"_t_{v}") for v in values])
     earlier = Window.partitionBy(*keys).orderBy("_slice") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_slice", *[
-        F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values])
+    whole = Window.partitionBy(*keys)
+    offsets = slice_totals.select(*keys, "_slice", *[
+        F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values],
+        *[F.sum(f"_t_{v}").over(whole).alias(f"{v}_total") for v in values])
     joined = local.join(offsets, [*keys, "_slice"], "inner")
     return joined.select(*df.columns, *[
-        (F.col(f"_in_{v}") + F.col(f"_off_{v}")).alias(f"{v}_before") for v in values])
+        (F.col(f"_in_{v}") + F.col(f"_off_{v}")).alias(f"{v}_before") for v in values],
+        *([f"{v}_total" for v in values] if totals else []))
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position",
@@ -102,9 +107,8 @@ def roc_curve(df: DataFrame, keys: list[str], score: str = "score",
               label: str = "label") -> DataFrame:
     """False and true positive rates at every distinct score threshold t,
     counting rows with score >= t as predicted positive."""
-    ranked = prefix_sums(score_tallies(df, keys, score, label), keys, "score", ["pos", "neg"])
-    totals = ranked.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    joined = ranked.join(totals, keys)
+    joined = prefix_sums(score_tallies(df, keys, score, label), keys, "score", ["pos", "neg"],
+                         totals=True).withColumnsRenamed({"pos_total": "_P", "neg_total": "_N"})
     fpr = F.when(F.col("_N") > 0, (F.col("_N") - F.col("neg_before")) / F.col("_N"))
     tpr = F.when(F.col("_P") > 0, (F.col("_P") - F.col("pos_before")) / F.col("_P"))
     return joined.select(*keys, F.col("score").alias("threshold"),
@@ -135,9 +139,8 @@ def binned_auc(df: DataFrame, keys: list[str], bins: int = 1000, score: str = "s
     points; the final per-group window therefore holds at most ``bins`` rows.
     """
     tallies = score_tallies(df, keys, score, label)
-    ranked = prefix_sums(tallies, keys, "score", ["n"])
-    totals = tallies.groupBy(*keys).agg(F.sum("n").alias("_rows"))
-    binned = (ranked.join(totals, keys)
+    ranked = prefix_sums(tallies, keys, "score", ["n"], totals=True)
+    binned = (ranked.withColumnRenamed("n_total", "_rows")
               .withColumn("bin", F.floor(F.col("n_before") * bins / F.col("_rows")))
               .groupBy(*keys, "bin")
               .agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))

@@ -51,3 +51,22 @@ def duplicate_copies(df: DataFrame) -> DataFrame:
     """A one-row table: rows minus distinct rows."""
     return row_copies(df).agg(F.sum(F.col("copies") - 1).cast("long").alias("rows")) \
         .select(F.lit("duplicate_copies").alias("rule"), F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def side_by_side(*parts: DataFrame) -> DataFrame:
+    """Put one-row tables with distinct columns beside each other as one row.
+
+    The parts are stacked (each padded with typed nulls) and collapsed with
+    ``first(ignorenulls)``, which needs no join between them.
+    """
+    fields = [f for part in parts for f in part.schema.fields]
+    padded = []
+    for part in parts:
+        own = set(part.columns)
+        padded.append(part.select(*[F.col(f.name) if f.name in own
+                                    else F.lit(None).cast(f.dataType).alias(f.name)
+                                    for f in fields]))
+    stacked = padded[0]
+    for part in padded[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.agg(*[F.first(f.name, ignorenulls=True).alias(f.name) for f in fields])
