@@ -56,8 +56,8 @@ def classify_events(log: DataFrame) -> DataFrame:
     The anchor is the purchase day when there is one, else the receipt day.
     A narrow projection followed by a filter: it fuses into the scan stage.
     """
-    return (log.withColumn("event_class", event_class())
-            .filter(F.col("event_class").isNotNull())
+    has_class = F.col("coupon_id").isNotNull() | F.col("purchase_date").isNotNull()
+    return (log.filter(has_class).withColumn("event_class", event_class())
             .withColumn("anchor_date", F.coalesce("purchase_date", "received_date")))
 
 
