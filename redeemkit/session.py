@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The setting is read from the session.  If the SparkContext was started
     without a checkpoint directory but the SQL conf names one, the context is
-    pointed at it so that ``DataFrame.checkpoint`` works.
+    pointed at it so that ``DataFrame.checkpoint`` works.  With neither set,
+    a session on a ``local`` master (all tasks in this one process) gets a
+    fresh folder on this machine; any other master must name a folder that
+    every executor can reach.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,8 +52,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="redeemkit-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
