@@ -1,7 +1,7 @@
 """Model-ready feature tables: labelled window samples and rows to score.
 
-Each builder aggregates the log once by pair (with a ``wanted`` marker for
-the pairs it must look up), rolls customer and merchant totals up from that
+Each builder aggregates the log once by pair (with a marker for the pairs
+it must look up), rolls customer and merchant totals up from that
 pair table, and attaches everything to the big row table with one left join
 on the pair key.  The row table is therefore shuffled once; all other
 shuffles move pre-aggregated pair, customer or merchant rows.  Because the
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from redeemkit.functions.expressions import discount_rate, impute_distance, purchase_label
 from redeemkit.operators.events import (SCORING, TRAIN, VALIDATION, FeatureWindow,
                                         classify_events, in_sample)
-from redeemkit.operators.features import COUNTS, PAIR_KEYS, count_flags, feature_lookup
+from redeemkit.operators.features import (COUNTS, PAIR_KEYS, WANTED, WARM, count_flags,
+                                          feature_lookup)
 from redeemkit.sources.schemas import (FEATURE_FIELDS, LOG_COLUMNS, PAIR_FEATURES,
                                        SCORING_COLUMNS)
 
@@ -24,10 +25,14 @@ FEATURE_COUNT_COLUMNS = [name for name, _ in FEATURE_FIELDS if name not in ("f9"
 
 
 def _pair_table(flagged: DataFrame) -> DataFrame:
-    """Sum 0/1 count flags and OR the ``wanted``/``warm`` markers per pair."""
-    return flagged.groupBy(*PAIR_KEYS).agg(
-        *[F.sum(c).alias(c) for c in COUNTS],
-        F.max("wanted").alias("wanted"), F.max("warm").alias("warm"))
+    """Sum 0/1 count flags and OR the ``mark`` bits (looked up, warm) per pair.
+
+    Pair keys are never null in the log; a row without both keys cannot
+    belong to a pair.
+    """
+    keyed = flagged.filter(F.col("user_id").isNotNull() & F.col("merchant_id").isNotNull())
+    return keyed.groupBy(*PAIR_KEYS).agg(
+        *[F.sum(c).alias(c) for c in COUNTS], F.bit_or("mark").alias("mark"))
 
 
 def _flag_columns(window: FeatureWindow):
@@ -68,8 +73,8 @@ def labelled_set(log: DataFrame, window: FeatureWindow) -> DataFrame:
     classified = classify_events(log).withColumn("_sampled", in_sample(window))
     pairs = _pair_table(classified.select(
         *PAIR_KEYS, *_flag_columns(window),
-        F.col("_sampled").cast("int").alias("wanted"), F.lit(0).alias("warm")))
-    lookup = feature_lookup(pairs.withColumn("wanted", F.col("wanted") > 0))
+        F.when(F.col("_sampled"), F.lit(WANTED)).otherwise(F.lit(0)).alias("mark")))
+    lookup = feature_lookup(pairs).drop("warm")
     rows = (classified.filter("_sampled")
             .withColumn("label", purchase_label("purchase_date", window.label_start)))
     return finish_features(rows.join(lookup, PAIR_KEYS, "left"), LOG_COLUMNS, ["label"])
@@ -100,14 +105,11 @@ def scoring_lookup(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCOR
     shuffle yields both the counts and the set of pairs to look up.
     """
     history = classify_events(log).select(
-        *PAIR_KEYS, *_flag_columns(window), F.lit(0).alias("wanted"),
-        _warm_flag(window).cast("int").alias("warm"))
+        *PAIR_KEYS, *_flag_columns(window),
+        F.when(_warm_flag(window), F.lit(WARM)).otherwise(F.lit(0)).alias("mark"))
     keys = rows.select(*PAIR_KEYS, *[F.lit(0).alias(c) for c in COUNTS],
-                       F.lit(1).alias("wanted"), F.lit(0).alias("warm"))
-    pairs = _pair_table(history.unionByName(keys))
-    lookup = feature_lookup(pairs.withColumn("wanted", F.col("wanted") > 0))
-    warm = pairs.filter("wanted > 0").select(*PAIR_KEYS, "warm")
-    return lookup.join(warm, PAIR_KEYS, "left")
+                       F.lit(WANTED).alias("mark"))
+    return feature_lookup(_pair_table(history.unionByName(keys)))
 
 
 def scoring_set(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCORING,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from redeemkit.functions.expressions import QUICK_DAYS, capped_ratio, redemption_lag, safe_ratio
 from redeemkit.operators.events import PLAIN, REDEEMED, FeatureWindow, classify_events, in_history
+from redeemkit.session import stable
 
 PAIR_KEYS = ["user_id", "merchant_id"]
 COUNTS = ["R", "U", "K", "N"]
@@ -98,18 +99,34 @@ def merchant_features(log: DataFrame, window: FeatureWindow) -> DataFrame:
             .select("merchant_id", *merchant_feature_columns()))
 
 
-def feature_lookup(pairs: DataFrame) -> DataFrame:
-    """One row per pair of ``pairs`` with all twenty count features.
+WANTED, WARM = 2, 1
+
 
-    ``pairs`` holds R, U, K, N per pair plus a boolean ``wanted`` column for
-    the pairs the caller will look up.  Customer and merchant totals are
-    rolled up from every pair (wanted or not) and joined onto the wanted
-    pairs, so the big row table later needs a single join on the pair key.
-    A key with no activity gets zeros, which the ratio rules keep at 0.
+def feature_lookup(pairs: DataFrame) -> DataFrame:
+    """One row per looked-up pair of ``pairs`` with all twenty count features
+    and ``warm``.
+
+    ``pairs`` holds R, U, K, N per pair and an int ``mark`` whose bits say
+    that the caller will look the pair up (``WANTED``) and that the pair has
+    history in the window (``WARM``).  Customer and merchant totals are
+    rolled up from every pair (looked up or not), kept for the keys that
+    occur in a looked-up pair, and joined onto the looked-up pairs, so the
+    big row table later needs a single join on the pair key.  A key with no
+    activity gets zeros, which the ratio rules keep at 0.
+
+    ``pairs`` is checkpointed first: its three consumers (looked-up pairs,
+    customer and merchant roll-ups) then read the small materialised pair
+    table instead of each scanning and shuffling the log again, and a lost
+    executor later recomputes from the checkpoint, not from the log.
     """
-    users = rollup_counts(pairs, "user_id").select("user_id", *user_feature_columns())
-    merchants = rollup_counts(pairs, "merchant_id").select(
-        "merchant_id", *merchant_feature_columns())
-    wanted = pairs.filter("wanted").select(*PAIR_KEYS, *pair_feature_columns())
+    pairs = stable(pairs)
+    wanted_bit = (F.col("mark").bitwiseAND(WANTED)) != 0
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    users = (pairs.groupBy("user_id").agg(*sums, F.bit_or("mark").alias("mark"))
+             .filter(wanted_bit).select("user_id", *user_feature_columns()))
+    merchants = (pairs.groupBy("merchant_id").agg(*sums, F.bit_or("mark").alias("mark"))
+                 .filter(wanted_bit).select("merchant_id", *merchant_feature_columns()))
+    warm = ((F.col("mark").bitwiseAND(WARM)) != 0).cast("int").alias("warm")
+    wanted = pairs.filter(wanted_bit).select(*PAIR_KEYS, *pair_feature_columns(), warm)
     return (wanted.join(users, "user_id", "left")
             .join(merchants, "merchant_id", "left"))
