@@ -56,6 +56,16 @@ def discount_rate(discount, default: float = DEFAULT_DISCOUNT_RATE) -> Column:
     )
 
 
+def discount_kind(discount) -> Column:
+    """'ratio' for ``x:y`` text, 'rate' for a lone number, 'missing' for no
+    text and 'unparsable' for anything else, by the rules of ``discount_rate``."""
+    text = F.regexp_replace(_col(discount), _OUTER_SPACE, "")
+    return (F.when(_col(discount).isNull(), F.lit("missing"))
+            .when(text.rlike(_RATIO), F.lit("ratio"))
+            .when(text.rlike(_PLAIN_NUMBER), F.lit("rate"))
+            .otherwise(F.lit("unparsable")))
+
+
 def impute_distance(distance, default: int = DEFAULT_DISTANCE) -> Column:
     """Distance class, with unknown distances set to ``default``."""
     return F.coalesce(_col(distance), F.lit(default)).cast("int")
