@@ -2,7 +2,7 @@
 
 import pytest
 
-from redeemkit.plans import datasets, experiments, features, metrics, profiles
+from redeemkit.plans import datasets, experiments, features, metrics, monitoring, profiles
 from tests.conftest import sf_dir
 
 JOBS = [
@@ -14,6 +14,7 @@ JOBS = [
     profiles.validate_event_log, profiles.monthly_pair_snapshots, profiles.discount_summary,
     metrics.roc_auc, metrics.group_auc_table, metrics.mean_group_auc, metrics.binned_roc_auc,
     metrics.sort_predictions, experiments.leakage_check,
+    monitoring.merchant_concentration_report, monitoring.weekly_redemption_lag_profile,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
