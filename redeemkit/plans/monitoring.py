@@ -1,10 +1,13 @@
-"""Reports that watch the shape of the log: hot merchants and redemption lag.
+"""Reports that watch the shape of the log: hot merchants, redemption lag
+and customer cohorts.
 
-Both are meant to be run on every new log.  The concentration report shows
+They are meant to be run on every new log.  The concentration report shows
 how much of the log the busiest merchants hold (the keys that partial
 aggregation, skew-join splitting and broadcast limits must cope with); the
 lag profile shows how fast coupons are used, per receipt week and kind of
-discount, which is what the 15-day quick-use features assume.
+discount, which is what the 15-day quick-use features assume; the cohort
+report shows whether customers who arrive later redeem like earlier ones,
+which the fixed training windows take for granted.
 """
 
 from __future__ import annotations
@@ -106,3 +109,53 @@ SELECT receipt_week, discount_type, count(*) AS redemptions, sum(lag) / count(*)
   CAST(min(lag) FILTER (WHERE rn * 10 >= n * 9) AS INTEGER) AS p90_lag,
   count(*) FILTER (WHERE lag <= 15) / count(*) AS quick_share
 FROM ranked GROUP BY receipt_week, discount_type"""
+
+
+COHORT_DAYS = (30, 60, 90)
+
+
+def user_redemption_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by the month of their first coupon receipt, with how
+    many of each cohort redeemed a coupon within 30, 60 and 90 days of that
+    first receipt (purchase on or after it), as counts and shares.
+
+    The first receipt is a per-customer minimum (partial aggregation, so a
+    heavy customer costs one row); redemptions are then joined to it on the
+    customer key, where adaptive execution splits a skewed customer's rows
+    across tasks, and reduced to each customer's earliest gap.
+    """
+    log = tables.coupon_log(spark, data_dir)
+    coupon = F.col("coupon_id").isNotNull()
+    first = (log.filter(coupon & F.col("received_date").isNotNull())
+             .groupBy("user_id").agg(F.min("received_date").alias("first_receipt")))
+    redeemed = log.filter(coupon & F.col("purchase_date").isNotNull()).select("user_id",
+                                                                              "purchase_date")
+    gap = F.datediff("purchase_date", "first_receipt")
+    earliest = (redeemed.join(first, "user_id").filter(gap >= 0)
+                .groupBy("user_id").agg(F.min(gap).alias("gap")))
+    users = first.join(earliest, "user_id", "left").withColumn(
+        "cohort_month", F.trunc("first_receipt", "month"))
+    counts = [F.count_if(F.col("gap") <= days).alias(f"redeemed_{days}d") for days in COHORT_DAYS]
+    per = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"), *counts)
+    return per.select("cohort_month", "customers", *[f"redeemed_{d}d" for d in COHORT_DAYS],
+                      *[(F.col(f"redeemed_{d}d") / F.col("customers")).alias(f"share_{d}d")
+                        for d in COHORT_DAYS])
+
+
+USER_REDEMPTION_COHORTS_SQL = """WITH f AS (
+  SELECT user_id, min(received_date) AS first_receipt FROM coupon_log
+  WHERE coupon_id IS NOT NULL AND received_date IS NOT NULL GROUP BY user_id),
+g AS (
+  SELECT f.user_id, min(c.purchase_date - f.first_receipt) AS gap
+  FROM f JOIN coupon_log c ON c.user_id = f.user_id
+  WHERE c.coupon_id IS NOT NULL AND c.purchase_date IS NOT NULL
+    AND c.purchase_date >= f.first_receipt
+  GROUP BY f.user_id)
+SELECT CAST(date_trunc('month', f.first_receipt) AS DATE) AS cohort_month, count(*) AS customers,
+  count(*) FILTER (WHERE g.gap <= 30) AS redeemed_30d,
+  count(*) FILTER (WHERE g.gap <= 60) AS redeemed_60d,
+  count(*) FILTER (WHERE g.gap <= 90) AS redeemed_90d,
+  count(*) FILTER (WHERE g.gap <= 30) / count(*) AS share_30d,
+  count(*) FILTER (WHERE g.gap <= 60) / count(*) AS share_60d,
+  count(*) FILTER (WHERE g.gap <= 90) / count(*) AS share_90d
+FROM f LEFT JOIN g ON f.user_id = g.user_id GROUP BY 1"""

@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, duck, sf_dir
 CASES = [
     (monitoring.merchant_concentration_report, monitoring.MERCHANT_CONCENTRATION_REPORT_SQL),
     (monitoring.weekly_redemption_lag_profile, monitoring.WEEKLY_REDEMPTION_LAG_PROFILE_SQL),
+    (monitoring.user_redemption_cohorts, monitoring.USER_REDEMPTION_COHORTS_SQL),
 ]
 
 
@@ -62,3 +63,26 @@ def test_concentration_ranks_ties_by_merchant(spark):
         .orderBy("rank").collect()
     assert [(r.rank, r.merchant_id, r.rows) for r in got] == [(1, 4, 3), (2, 9, 3), (3, 5, 1)]
     assert [r.running_share for r in got] == pytest.approx([3 / 7, 6 / 7, 1.0])
+
+
+def test_cohorts_on_built_rows(spark):
+    # Made-up rows: customer 1 first receives on 5 Jan and redeems 30 days later;
+    # customer 2 first receives on 20 Jan and redeems 31 days later; customer 3
+    # (February cohort) only has a purchase dated before the first receipt;
+    # customer 4 makes plain purchases only and is in no cohort.
+    d = date
+    rows = [
+        (1, 7, 10, "20:5", 1, d(2016, 1, 5), None),
+        (1, 7, 11, "20:5", 1, d(2016, 1, 9), d(2016, 2, 4)),
+        (2, 7, 12, "0.9", 1, d(2016, 1, 20), None),
+        (2, 8, 13, "0.9", 1, d(2016, 1, 25), d(2016, 2, 20)),
+        (3, 8, 14, "0.9", None, d(2016, 2, 10), d(2016, 2, 1)),
+        (4, 8, None, None, None, None, d(2016, 3, 1)),
+    ]
+    got = {r.cohort_month: r for r in
+           monitoring.user_redemption_cohorts(spark, _log_folder(spark, rows)).collect()}
+    assert set(got) == {d(2016, 1, 1), d(2016, 2, 1)}
+    jan, feb = got[d(2016, 1, 1)], got[d(2016, 2, 1)]
+    assert (jan.customers, jan.redeemed_30d, jan.redeemed_60d, jan.redeemed_90d) == (2, 1, 2, 2)
+    assert (jan.share_30d, jan.share_60d) == (0.5, 1.0)
+    assert (feb.customers, feb.redeemed_90d, feb.share_90d) == (1, 0, 0.0)

@@ -15,6 +15,7 @@ JOBS = [
     metrics.roc_auc, metrics.group_auc_table, metrics.mean_group_auc, metrics.binned_roc_auc,
     metrics.sort_predictions, experiments.leakage_check,
     monitoring.merchant_concentration_report, monitoring.weekly_redemption_lag_profile,
+    monitoring.user_redemption_cohorts,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
