@@ -74,3 +74,16 @@ def test_uncommitted_version_is_ignored(spark):
     # A stopped write: data files land but no commit marker follows.
     df.limit(1).write.parquet(f"{base}/v={store.new_version()}")
     assert store.read_latest(spark, base).count() == 3
+
+
+@pytest.mark.parametrize("declared", [True, False])
+def test_labeled_text_round_trip(spark, tmp_path, declared):
+    rows = tables.experiment_rows(spark, sf_dir("odd"))
+    path = str(tmp_path / "labeled")
+    rows.write.options(**{**text.TEXT_OPTIONS, "header": "true"}).csv(path)
+    back = text.read_labeled_text(spark, path, rows.schema if declared else None)
+    assert back.columns == rows.columns
+    if declared:
+        assert back.schema == rows.schema
+    got = Counter(rows_of_spark(back.select([F.col(c).cast(t) for c, t in rows.dtypes])))
+    assert got == Counter(rows_of_spark(rows))
