@@ -143,11 +143,21 @@ def route_warm_cold(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCO
             .select(*SCORING_COLUMNS, F.coalesce("is_warm", F.lit(0)).alias("is_warm")))
 
 
+def _scored_pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pair keys of the rows to score.
+
+    Removing repeats shrinks the build side of the semi and anti joins, so
+    it is more often broadcast; when it is not, the de-duplicating aggregate
+    is already partitioned by the join key and adds no shuffle.
+    """
+    return rows.select(*PAIR_KEYS).distinct()
+
+
 def history_for_pairs(log: DataFrame, rows: DataFrame) -> DataFrame:
     """Log rows whose pair is among the rows to score (each log row once)."""
-    return log.join(rows.select(*PAIR_KEYS), PAIR_KEYS, "left_semi").select(*LOG_COLUMNS)
+    return log.join(_scored_pairs(rows), PAIR_KEYS, "left_semi").select(*LOG_COLUMNS)
 
 
 def history_outside_pairs(log: DataFrame, rows: DataFrame) -> DataFrame:
     """Log rows whose pair never occurs among the rows to score."""
-    return log.join(rows.select(*PAIR_KEYS), PAIR_KEYS, "left_anti").select(*LOG_COLUMNS)
+    return log.join(_scored_pairs(rows), PAIR_KEYS, "left_anti").select(*LOG_COLUMNS)
