@@ -60,7 +60,7 @@ LEVELS = count_levels()
 
 
 def mixed(keys: np.ndarray, salt: int) -> np.ndarray:
-    keys = (keys ^ np.uint64(salt)) * MIX
+    keys = (keys ^ np.uint64(salt * 0xD1B54A32D192ED03 & 2**64 - 1)) * MIX
     return (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
