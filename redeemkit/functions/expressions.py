@@ -19,10 +19,12 @@ QUICK_DAYS = 15
 # Cap of the plain-purchase to coupon-use ratio.
 RATIO_CAP = 100.0
 
-_OUTER_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+_OUTER_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+\z"
 _NUMBER = r"([0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-_RATIO = rf"^{_NUMBER}:{_NUMBER}$"
-_PLAIN_NUMBER = rf"^[+-]?{_NUMBER}$"
+_RATIO = rf"^{_NUMBER}:{_NUMBER}\z"
+_PLAIN_NUMBER = rf"^[+-]?{_NUMBER}\z"
+# Digits of a whole number that leave room for the sums in ``_one_minus_quotient``.
+_DIGITS = 35
 
 
 def _col(c) -> Column:
@@ -34,6 +36,33 @@ def redemption_lag(received, purchased) -> Column:
     return F.datediff(_col(purchased), _col(received))
 
 
+def _one_minus_quotient(spend: Column, save: Column) -> Column:
+    """1 - save / spend, rounded half up to two decimals, for two plain decimal
+    numbers given as text; null when spend is zero.
+
+    Both are scaled to whole numbers by the same power of ten, so the rounding
+    sees the exact values.  Beyond 35 digits the same number of last digits is
+    dropped from both.
+    """
+    def whole(number: Column) -> Column:
+        return F.substring_index(number, ".", 1)
+
+    def fraction(number: Column) -> Column:
+        return F.regexp_extract(number, r"\.([0-9]*)\z", 1)
+
+    places = F.greatest(F.length(fraction(spend)), F.length(fraction(save)))
+    x, y = [F.ltrim(F.concat(whole(n), F.rpad(fraction(n), places, F.lit("0"))), F.lit("0"))
+            for n in (spend, save)]
+    dropped = F.greatest(F.length(x), F.length(y), F.lit(_DIGITS)) - _DIGITS
+    a, b = [F.coalesce(F.left(n, F.length(n) - dropped).try_cast(f"decimal({_DIGITS},0)"),
+                       F.lit(0).cast(f"decimal({_DIGITS},0)")) for n in (x, y)]
+    gap, wide = F.abs(a - b), F.abs(a - b).cast("double") >= a.cast("double") * 1e15
+    hundredths = F.call_function("div", gap * 200 + a, a * 2)
+    exact = F.signum((a - b).cast("double")) * hundredths / 100
+    rough = 1 - save.cast("double") / spend.cast("double")
+    return F.when(x != "", F.when(wide, rough).otherwise(exact))
+
+
 def discount_rate(discount, default: float = DEFAULT_DISCOUNT_RATE) -> Column:
     """Share of the price paid after the discount.
 
@@ -46,9 +75,7 @@ def discount_rate(discount, default: float = DEFAULT_DISCOUNT_RATE) -> Column:
     * anything else (junk words, a full-width colon, repeated exports) -> null.
     """
     text = F.regexp_replace(_col(discount), _OUTER_SPACE, "")
-    spend = F.regexp_extract(text, _RATIO, 1).try_cast("decimal(20,6)")
-    save = F.regexp_extract(text, _RATIO, 2).try_cast("decimal(20,6)")
-    ratio = F.round(F.try_divide(spend - save, spend), 2).cast("double")
+    ratio = _one_minus_quotient(F.regexp_extract(text, _RATIO, 1), F.regexp_extract(text, _RATIO, 2))
     return (
         F.when(_col(discount).isNull(), F.lit(default))
         .when(text.rlike(_RATIO), ratio)

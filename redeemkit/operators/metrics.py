@@ -18,6 +18,9 @@ from pyspark.sql.window import Window
 
 from redeemkit.session import stable
 
+# Groups whose bounds may be sent to every task: one small row for each.
+BROADCAST_GROUPS = 100_000
+
 
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
@@ -59,14 +62,15 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
                      slices: int | None = None) -> DataFrame:
     """Number the rows 1..n in ``order`` without gathering them into one task.
 
-    Rows are range-partitioned by the order, numbered inside each slice, and
-    shifted by the row counts of earlier slices.  The offset table has one
+    Rows are range-partitioned and sorted by the order, which is the only
+    shuffle.  Their ids then hold the slice and the place in it, and each slice
+    is shifted by the row counts of earlier ones.  The offset table has one
     row per slice, so broadcasting it is bounded by the slice count.
     """
-    ranged = stable(df.repartitionByRange(_slices(df, slices), *order)
-                    .withColumn("_slice", F.spark_partition_id()))
-    local = ranged.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("_slice").orderBy(*order)))
+    ranged = stable(df.repartitionByRange(_slices(df, slices), *order).sortWithinPartitions(*order)
+                    .withColumn("_id", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_slice", F.shiftright("_id", 33))
+    local = ranged.withColumn("_rn", F.col("_id").bitwiseAND((1 << 33) - 1) + 1)
     counts = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(
         Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
@@ -162,7 +166,9 @@ def minmax_scale(df: DataFrame, keys: list[str], score: str = "score",
     """Rescale ``score`` to [0, 1] by the least and greatest score of its group;
     a constant group gives 0.  Rows with a null score are dropped."""
     scored = df.filter(F.col(score).isNotNull())
-    bounds = scored.groupBy(*keys).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+    bounds = stable(scored.groupBy(*keys).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi")))
+    if bounds.count() <= BROADCAST_GROUPS:  # then the rows themselves need no shuffle
+        bounds = F.broadcast(bounds)
     span = F.col("_hi") - F.col("_lo")
     scaled = F.when(span == 0, F.lit(0.0)).otherwise((F.col(score) - F.col("_lo")) / span)
     return scored.join(bounds, keys).select(*scored.columns, scaled.alias(out))

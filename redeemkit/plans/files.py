@@ -70,8 +70,8 @@ def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw log into a typed event table and a quarantine table.
 
     Rows without class go to quarantine as 'no_class', classified rows
-    without any anchor date as 'no_anchor_date'.  Both tables come from one
-    tagged pass over the log, written as Parquet, and the event table is
+    without any anchor date as 'no_anchor_date'.  Each table is written
+    as Parquet in its own pass over the log, and the event table is
     returned as read back from its committed version.
     """
     log = tables.coupon_log(spark, data_dir)
@@ -144,11 +144,13 @@ def advance_pair_table(spark: SparkSession, base: str, log: DataFrame, upto: dat
 
 def upsert_pair_features(spark: SparkSession, data_dir: str,
                          first: date = date(2016, 4, 1), second: date = date(2016, 5, 1)) -> DataFrame:
-    """Store pair features as of ``first``, then merge the log forward to ``second``."""
+    """Store pair features as of ``first`` unless a table is there, then merge the log
+    forward to ``second``.  A stored table never goes back to an earlier cutoff."""
     log = tables.coupon_log(spark, data_dir)
     base = shared_path(spark, "pair_table", data_dir)
-    initial = features.pair_features(log, events.FeatureWindow(cutoff=first))
-    store.write_version(initial, base, tag=first.isoformat())
+    if store.latest(spark, base) is None:
+        initial = features.pair_features(log, events.FeatureWindow(cutoff=first))
+        store.write_version(initial, base, tag=first.isoformat())
     result = advance_pair_table(spark, base, log, second)
     return result.select(*features.PAIR_KEYS, *[F.col(n).cast(k).alias(n) for n, k in PAIR_FEATURES])
 

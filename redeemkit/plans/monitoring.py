@@ -159,3 +159,85 @@ SELECT CAST(date_trunc('month', f.first_receipt) AS DATE) AS cohort_month, count
   count(*) FILTER (WHERE g.gap <= 60) / count(*) AS share_60d,
   count(*) FILTER (WHERE g.gap <= 90) / count(*) AS share_90d
 FROM f LEFT JOIN g ON f.user_id = g.user_id GROUP BY 1"""
+
+
+def score_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use rate, mean score, lift and share of all uses reached in each tenth of
+    a model run's ranking, to choose how many customers to target.
+
+    Band 1 holds the best scores; equal scores share a band.  Ranks come from
+    prefix sums over distinct scores, so no task sorts a whole run.
+    """
+    log = tables.prediction_log(spark, data_dir)
+    ranked = metrics.prefix_sums(metrics.score_tallies(log, ["run_id"]), ["run_id"], "score", ["n"], totals=True)
+    better = F.col("n_total") - F.col("n_before") - F.col("n")
+    bands = (ranked.withColumn("band", (F.floor(better * 10 / F.col("n_total")) + 1).cast("int"))
+             .groupBy("run_id", "band").agg(F.sum("n").alias("rows"), F.sum("pos").alias("positives"),
+                                            F.sum(F.col("score") * F.col("n")).alias("scores")))
+    run = Window.partitionBy("run_id")  # ten rows at most
+    used, rows = F.sum("positives").over(run), F.sum("rows").over(run)
+    use_rate = F.col("positives") / F.col("rows")
+    return bands.select(
+        "run_id", "band", "rows", "positives", (F.col("scores") / F.col("rows")).alias("mean_score"),
+        use_rate.alias("use_rate"), F.when(used > 0, use_rate / (used / rows)).alias("lift"),
+        F.when(used > 0, F.sum("positives").over(run.orderBy("band")) / used).alias("reached"))
+
+
+SCORE_BAND_REPORT_SQL = """WITH ranked AS (
+  SELECT run_id, score, label, rank() OVER (PARTITION BY run_id ORDER BY score DESC) - 1 AS better,
+    count(*) OVER (PARTITION BY run_id) AS n
+  FROM prediction_log WHERE score IS NOT NULL),
+bands AS (
+  SELECT run_id, CAST(1 + 10 * better // n AS INTEGER) AS band, count(*) AS rows,
+    count(*) FILTER (WHERE label = 1) AS positives, avg(score) AS mean_score
+  FROM ranked GROUP BY ALL)
+SELECT run_id, band, rows, positives, mean_score, positives / rows AS use_rate,
+  CASE WHEN sum(positives) OVER r > 0 THEN (positives / rows) / (sum(positives) OVER r / sum(rows) OVER r) END AS lift,
+  CASE WHEN sum(positives) OVER r > 0
+    THEN sum(positives) OVER (PARTITION BY run_id ORDER BY band) / sum(positives) OVER r END AS reached
+FROM bands WINDOW r AS (PARTITION BY run_id)"""
+
+# Receipts whose days before and after lie within the log.
+UPLIFT_FIRST, UPLIFT_LAST = "2016-01-17", "2016-06-15"
+
+
+def coupon_uplift_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many receipts were followed by a purchase within 15 days, and how many
+    went to customers who had bought there in the 16 days before anyway.
+
+    Purchases become one set of days per customer and merchant, which the
+    length of the log bounds, so a hot pair is one row in the join.
+    """
+    log = tables.coupon_log(spark, data_dir)
+    pair = ["user_id", "merchant_id"]
+    receipts = (log.where(F.col("coupon_id").isNotNull() & F.col("received_date").between(UPLIFT_FIRST, UPLIFT_LAST))
+                .groupBy(*pair, "received_date").agg(F.count("*").alias("n")))
+    days = (log.where(F.col("purchase_date").isNotNull())
+            .groupBy(*pair).agg(F.collect_set("purchase_date").alias("days")))
+
+    def bought(first: int, last: int):
+        return F.coalesce(F.exists("days", lambda day: day.between(
+            F.date_add("received_date", first), F.date_add("received_date", last))), F.lit(False))
+    judged = receipts.join(days, pair, "left").select(
+        "merchant_id", "n", bought(-16, -1).alias("before"), bought(0, 15).alias("after"))
+    n = F.col("n")
+    return judged.groupBy("merchant_id").agg(
+        F.sum("n").alias("receipts"), F.sum(F.when(F.col("before"), n).otherwise(0)).alias("bought_before"),
+        F.sum(F.when(F.col("after"), n).otherwise(0)).alias("bought_after"),
+        F.sum(F.when(F.col("after") & ~F.col("before"), n).otherwise(0)).alias("won")).withColumn(
+        "uplift", (F.col("bought_after") - F.col("bought_before")) / F.col("receipts"))
+
+
+COUPON_UPLIFT_BY_MERCHANT_SQL = """WITH judged AS (
+  SELECT r.merchant_id,
+    EXISTS (SELECT 1 FROM coupon_log p WHERE p.user_id = r.user_id AND p.merchant_id = r.merchant_id
+      AND p.purchase_date BETWEEN r.received_date - 16 AND r.received_date - 1) AS bought_before,
+    EXISTS (SELECT 1 FROM coupon_log p WHERE p.user_id = r.user_id AND p.merchant_id = r.merchant_id
+      AND p.purchase_date BETWEEN r.received_date AND r.received_date + 15) AS bought_after
+  FROM coupon_log r
+  WHERE r.coupon_id IS NOT NULL AND r.received_date BETWEEN DATE '2016-01-17' AND DATE '2016-06-15')
+SELECT merchant_id, count(*) AS receipts, count(*) FILTER (WHERE bought_before) AS bought_before,
+  count(*) FILTER (WHERE bought_after) AS bought_after,
+  count(*) FILTER (WHERE bought_after AND NOT bought_before) AS won,
+  (count(*) FILTER (WHERE bought_after) - count(*) FILTER (WHERE bought_before)) / count(*) AS uplift
+FROM judged GROUP BY merchant_id"""

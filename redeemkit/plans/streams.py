@@ -22,7 +22,7 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     again resumes from it, so rows already counted are not counted again.
     """
     base = shared_path(spark, "streaming_pair_counts", data_dir)
-    stream = pairs.read_file_stream(spark, data_dir, "coupon_log.parquet", COUPON_LOG)
+    stream = pairs.read_table_stream(spark, data_dir, "coupon_log", COUPON_LOG)
     pairs.stream_pair_counts(spark, stream, f"{base}/table", f"{base}/checkpoint", STREAM_CUTOFF)
     return pairs.pair_table_features(spark, f"{base}/table")
 
@@ -30,7 +30,7 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the rows to score, attached as the rows stream in."""
     base = shared_path(spark, "streaming_scoring_features", data_dir)
-    stream = pairs.read_file_stream(spark, data_dir, "scoring_log.parquet", SCORING_LOG)
+    stream = pairs.read_table_stream(spark, data_dir, "scoring_log", SCORING_LOG)
     pairs.stream_scoring_features(spark, stream, tables.coupon_log(spark, data_dir),
                                   f"{base}/output", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/output")

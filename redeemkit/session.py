@@ -8,26 +8,30 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "redeemkit", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE is on so that joins against runtime-small feature tables become
     broadcasts only after their real size is known, skewed join partitions
     (the popular merchant, heavy customers) are split, and small shuffle
-    partitions are coalesced.  The web UI stays off.
+    partitions are coalesced.  The web UI stays off.  The master and the
+    number of shuffle partitions are the cluster's own unless given.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -63,10 +67,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     """A folder for a job's durable output inside the shared checkpoint folder.
 
+    It is the same in every session with the same ``spark.checkpoint.dir``.
+
     Outputs of the same job over different inputs are kept apart by a short
     digest of the input folder.
     """
-    root = checkpoint_root(spark).rstrip("/")
+    current = checkpoint_root(spark)  # a new folder for each session, inside the configured one
+    root = (spark.conf.get("spark.checkpoint.dir", None) or current.rstrip("/").rpartition("/")[0]).rstrip("/")
     path = f"{root}/redeemkit/{job}"
     if data_dir is not None:
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

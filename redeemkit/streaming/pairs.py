@@ -38,13 +38,18 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def read_file_stream(spark: SparkSession, folder: str, file_glob: str, schema,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files matching ``file_glob`` in ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+# Files in one micro-batch, so that the first run over a long log takes several.
+FILES_PER_BATCH = 1_000
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """``<data_dir>/<name>.parquet`` as a stream, be it one file or a folder of part files.
+
+    The path is a pattern because a stream doesn't take the path of a single file.
+    """
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet"))
 
 
 def stream_pair_counts(spark: SparkSession, events_stream: DataFrame, table: str,
@@ -58,7 +63,7 @@ def stream_pair_counts(spark: SparkSession, events_stream: DataFrame, table: str
                      for c in features.COUNTS]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*features.PAIR_KEYS, *features.COUNTS)
+        changed = stable(batch.select(*features.PAIR_KEYS, *features.COUNTS))
         head = store.latest(batch.sparkSession, table)
         if head is not None:
             kept = store.read_latest(batch.sparkSession, table).join(
@@ -82,7 +87,7 @@ def pair_table_features(spark: SparkSession, table: str) -> DataFrame:
 def history_lookups(log: DataFrame, window: FeatureWindow = SCORING) -> tuple[DataFrame, ...]:
     """Pair, customer and merchant feature tables of ``window``, checkpointed
     so that every micro-batch joins the same materialised tables."""
-    pairs = features.pair_counts(log, window)
+    pairs = stable(features.pair_counts(log, window))
     pair = pairs.select(*features.PAIR_KEYS, *features.pair_feature_columns())
     users = features.rollup_counts(pairs, "user_id").select(
         "user_id", *features.user_feature_columns())

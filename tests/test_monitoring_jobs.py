@@ -14,6 +14,8 @@ CASES = [
     (monitoring.merchant_concentration_report, monitoring.MERCHANT_CONCENTRATION_REPORT_SQL),
     (monitoring.weekly_redemption_lag_profile, monitoring.WEEKLY_REDEMPTION_LAG_PROFILE_SQL),
     (monitoring.user_redemption_cohorts, monitoring.USER_REDEMPTION_COHORTS_SQL),
+    (monitoring.score_band_report, monitoring.SCORE_BAND_REPORT_SQL),
+    (monitoring.coupon_uplift_by_merchant, monitoring.COUPON_UPLIFT_BY_MERCHANT_SQL),
 ]
 
 
