@@ -2,8 +2,10 @@
 
 A page is read into a tree of blocks.  Parts that are never article text are
 left out: scripts, styles, forms, and blocks marked as navigation, header,
-footer, sidebar, notice, advert or reader comments.  For every other node the
-density is its characters per tag, lowered where much of the text is in links.
+footer, sidebar, notice, advert or reader comments.  A class, id or role alone
+never takes out a block that holds the page's article element or most of its
+text outside links, since wrappers are often named after something else in
+them ("with-sidebar").  For every other node the density is its characters per tag, lowered where much of the text is in links.
 The node whose children's densities have the largest sum is the centre of the
 article.  The least density on the path from there up to the body is the
 threshold: from each ancestor's other children, those with at least that
@@ -42,30 +44,36 @@ NOT_ARTICLE_MARKS = frozenset("""ad ads advert advertisement adverts advertising
 nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside complementary contentinfo cookie
 cookies consent notice notices alert popup modal overlay newsletter subscribe signup login search share sharing social
 related recommended recommendations widget comment comments disqus respond replies pagination pager toolbar""".split())
+#: Parts of a name that tell what is or isn't around an element, not what it is.
+ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:with|without|has|no)[-_]+[a-z]+|[a-z]+[-_]+free(?![a-z])")
 #: At most this share of a neighbouring block may be link text.
 LINKED_SHARE = 0.5
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "linked", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "dropped", "marked", "chars", "linked", "tags", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
         self.children: list[Node | str] = []  # texts and nodes in page order
 
 
 def is_dropped(tag: str, attributes: str) -> bool:
     if tag in NOT_ARTICLE:
         return True
+    return bool(attributes) and tag not in ("body", "html") and HIDDEN.search(attributes) is not None
+
+
+def is_marked(tag: str, attributes: str) -> bool:
+    """Whether the element's class, id or role has a word for something other than an article."""
     if not attributes or tag in ("body", "html"):
         return False
     words = " ".join(["".join(found) for found in MARKS.findall(attributes)]).lower()
-    return (not NOT_ARTICLE_MARKS.isdisjoint(re.split(r"[^a-z]+", words))
-            or HIDDEN.search(attributes) is not None)
+    return not NOT_ARTICLE_MARKS.isdisjoint(re.split(r"[^a-z]+", ABOUT_OTHERS.sub(" ", words)))
 
 
 def parse(page: str) -> Node:
-    """The tree of the page's elements that can hold article text."""
+    """The tree of the page's elements that can hold article text, marked ones included."""
     root = node = Node("html", None, False)
     at, end = 0, len(page)
     for found in iter(lambda: TOKEN.search(page, at), None):
@@ -101,7 +109,7 @@ def parse(page: str) -> Node:
                 above = above.parent
             if tag in ended and node.tag == tag and tag not in CLOSED_BY_BLOCK:
                 node = node.parent or node
-        child = Node(tag, node, node.dropped or is_dropped(tag, found[3]))
+        child = Node(tag, node, node.dropped or is_dropped(tag, found[3]), is_marked(tag, found[3]))
         if not child.dropped:
             node.children.append(child)
         if found[3].endswith("/") and tag not in INLINE:
@@ -120,8 +128,8 @@ def in_order(root: Node) -> list[Node]:
     return nodes
 
 
-def measure(root: Node) -> list[Node]:
-    """Set each node's counts, density and sum of its children's densities."""
+def count_text(root: Node) -> list[Node]:
+    """Set each node's numbers of characters and tags, in all and in links."""
     nodes = in_order(root)
     for node in reversed(nodes):
         below = [child for child in node.children if isinstance(child, Node)]
@@ -130,6 +138,31 @@ def measure(root: Node) -> list[Node]:
         node.linked = node.chars if node.tag == "a" else sum([child.linked for child in below])
         node.tags = sum([child.tags + 1 for child in below])
         node.link_tags = sum([child.link_tags + (child.tag == "a") for child in below])
+    return nodes
+
+
+def drop_marked(root: Node) -> None:
+    """Take out marked elements, except those that hold the article or most of the text outside links."""
+    nodes = count_text(root)
+    if not any([node.marked for node in nodes]):
+        return
+    articles = [node for node in nodes if node.tag in ("article", "main")]
+    # Reader comments can be article elements too; their marks count if the page has others.
+    articles = [node for node in articles if node.tag == "main" or not node.marked] or articles
+    holders: set[int] = set()
+    for node in articles:
+        while node is not None and id(node) not in holders:
+            holders.add(id(node))
+            node = node.parent
+    most = (root.chars - root.linked) / 2
+    for node in nodes:
+        node.children = [child for child in node.children if isinstance(child, str) or not child.marked
+                         or id(child) in holders or child.chars - child.linked > most]
+
+
+def measure(root: Node) -> list[Node]:
+    """Set each node's counts, density and sum of its children's densities."""
+    nodes = count_text(root)
     body = nodes[0]
     overall = body.linked / max(body.chars, 1)
     for node in reversed(nodes):
@@ -165,6 +198,7 @@ def article_nodes(root: Node) -> set[int]:
 def main_text(page: str) -> str:
     """The article's blocks, one on each line."""
     root = parse(page)
+    drop_marked(root)
     chosen = article_nodes(root)
     parts: list[str] = []
     stack: list[tuple[Node | str, bool]] = [(root, False)]

@@ -204,6 +204,18 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout with-sidebar'><div class=sidebar>About us</div>{}</div>",
+    "<div class='post ad-free'>{}</div><div id=comments>Nice</div>",
+    "<div class='social widget'><div class=share>Share it</div><div>{}</div></div><div class=ad>Buy</div>",
+    "<div class=banner><article>{}</article></div><div id=comments><article class=comment>" + "Nice one. " * 5 + "</article></div>",
+    "<div id=search role=search><main>{}</main></div><p><a href=x>Next</a></p>"])
+def test_main_text_in_wrappers_named_after_other_parts(page):
+    text = "<p>The first part of a long enough text.</p><p>The second part of the same long text.</p>"
+    assert html_text.main_text(page.format(text)) == (
+        "The first part of a long enough text.\nThe second part of the same long text.")
+
+
 def test_winnowing_finds_shared_passages():
     draw = random.Random(2)
     for _ in range(50):
