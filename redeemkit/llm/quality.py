@@ -4,7 +4,8 @@ Ratings are grades 0 < 1 < ... < K.  One weight vector is shared by all grades
 and ordered thresholds divide its score, so that
 P(grade >= k) = sigmoid(weights . features - threshold[k]).  The features are
 hashed shares of what words look like (letters by case, digits, marks), and of
-words that repeat, so that a text is judged by its form in any language.
+words that repeat, so that a text is judged by its form in any language.  Long
+words, such as encoded data, count as several: one for each ``WORD_BYTES``.
 
 The model is fitted on at most ``SAMPLE`` rated documents; every document is
 scored on its whole text.  Missing and empty texts have no features and get
@@ -30,6 +31,9 @@ SAMPLE = 10_000
 #: Documents are kept when P(grade >= 1) is at least this.
 KEEP_FROM = 0.5
 
+#: Longer words are cut into pieces of this size, each with a shape of its own.
+WORD_BYTES = 64
+
 SHAPES = bytes.maketrans(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ123456789" + bytes(range(128, 256)),
                          b"a" * 26 + b"A" * 26 + b"0" * 9 + b"a" * 128)
 
@@ -46,7 +50,7 @@ class OrdinalModel(NamedTuple):
 
 def shape_of(word: bytes) -> bytes:
     """A word's look: runs of letters by case and of digits in one sign each, marks as they are."""
-    shape = word[:64].translate(SHAPES)
+    shape = word.translate(SHAPES)
     out = bytearray()
     for sign in shape:
         if not out or out[-1] != sign:
@@ -63,6 +67,8 @@ def hashed_features(texts: list[bytes], dimensions: int = DIMENSIONS) -> np.ndar
         words = text.split()
         if not words:
             continue
+        if max(map(len, words)) > WORD_BYTES:
+            words = [word[at:at + WORD_BYTES] for word in words for at in range(0, len(word), WORD_BYTES)]
         for word in set(words).difference(known):
             known[word] = xxhash.xxh64_intdigest(shape_of(word)) % dimensions
         places = np.fromiter(map(known.__getitem__, words), np.int64, len(words))

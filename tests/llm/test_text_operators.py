@@ -159,6 +159,13 @@ def test_quality_filter_drops_junk(spark, docs, empty):
     assert quality.score_quality(empty, unrated).count() == 0
 
 
+def test_quality_reads_long_words_to_their_end():
+    start = "aB1+" * 16
+    plain, marks, longer = quality.hashed_features([(start + end).encode() for end in ("", "!?" * 200, "!?" * 200 + "x1")])
+    assert (plain != marks).any() and (marks != longer).any()
+    assert np.allclose(np.square(marks).sum(), 1 + 5 / 8)  # eight pieces, five of which repeat the second
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
