@@ -145,9 +145,13 @@ def advance_pair_table(spark: SparkSession, base: str, log: DataFrame, upto: dat
 def upsert_pair_features(spark: SparkSession, data_dir: str,
                          first: date = date(2016, 4, 1), second: date = date(2016, 5, 1)) -> DataFrame:
     """Store pair features as of ``first`` unless a table is there, then merge the log
-    forward to ``second``.  A stored table never goes back to an earlier cutoff."""
+    forward to ``second``.  A stored table never goes back to an earlier cutoff.
+
+    Each state of the log's files has its own table, since rows that are new or
+    changed may lie before the stored cutoff.
+    """
     log = tables.coupon_log(spark, data_dir)
-    base = shared_path(spark, "pair_table", data_dir)
+    base = f"{shared_path(spark, 'pair_table', data_dir)}/{tables.fingerprint(spark, data_dir, 'coupon_log')}"
     if store.latest(spark, base) is None:
         initial = features.pair_features(log, events.FeatureWindow(cutoff=first))
         store.write_version(initial, base, tag=first.isoformat())
