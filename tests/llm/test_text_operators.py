@@ -271,7 +271,7 @@ def test_repeated_lines_match_all_pairs(spark, docs, empty):
             if draw.random() < 0.5:
                 words[draw.choice([0, -1])] = "changed"
             lines.append(" ".join(words))
-        rows.append((i, "\n".join([*lines, ""])))
+        rows.append((i or None, "\n".join([*lines, ""])))  # the first has no doc_id
     found = {r["doc_id"]: r["removed"] for r in line_dedup.removed_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     seen: list[set] = []
