@@ -120,13 +120,13 @@ def in_order_with_next(docs: DataFrame) -> DataFrame:
 def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """Fingerprint each text, and the text with its second half taken from the next document."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def against(doc_id, text, marks, next_text, next_marks):
+        def against(doc_id, text, marks, places, next_text, next_marks):
             half = len(text) // 2
             edited = text[:len(text) - half] + next_text[:half]
             edited_marks = winnow(edited, gram, window)[0]
             return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(),
                     marks.astype(">u4").tobytes().hex(), edited_marks.astype(">u4").tobytes().hex(),
-                    likeness(marks, edited_marks), likeness(marks, next_marks))
+                    likeness(marks, edited_marks), likeness(marks, next_marks), places)
 
         before, closed = None, False
         for batch in batches:
@@ -135,19 +135,22 @@ def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -
                 for doc_id, text, borrowed in zip(*[run.column(c).to_pylist() for c in ("doc_id", "text", "borrowed")]):
                     if closed:
                         break
-                    marks = winnow(text, gram, window)[0]
+                    marks, places = winnow(text, gram, window)
                     if before:
                         rows.append(against(*before, text, marks))
-                    before, closed = (doc_id, text, marks), borrowed
+                    before, closed = (doc_id, text, marks, places), borrowed
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(column) if i else pa.array(column, pa.int64())
-                                                      for i, column in enumerate(zip(*rows))], COMPARED)
+                    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in
+                                                      zip(zip(*rows), COMPARED.types)], schema=COMPARED)
     return in_order_with_next(docs).mapInArrow(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                 "near_edited double, near_next double")
+                 "near_edited double, near_next double, positions array<long>")
 
 
-COMPARED = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+#: ``positions`` has the place in the text of each mark of its fingerprint.
+COMPARED = pa.schema({"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(),
+                      "fingerprint": pa.string(), "edited_fingerprint": pa.string(), "near_edited": pa.float64(),
+                      "near_next": pa.float64(), "positions": pa.list_(pa.int64())})
 
 
 def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:

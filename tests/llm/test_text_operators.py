@@ -242,6 +242,11 @@ def test_compare_with_next(docs, empty, spark):
         own, after = prose(i, 5 + i), prose((i - 1) % 40, 5 + (i - 1) % 40)
         edited = own[:len(own) - len(own) // 2] + after[:len(own) // 2]
         assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+    marked = {r["doc_id"]: r for r in winnowing.mark_documents(rows).collect()}
+    for i in range(40):
+        marks, places = winnowing.winnow(prose(i, 5 + i))
+        assert marked[i]["hashes"] == marks.tolist()
+        assert found[i]["positions"] == marked[i]["positions"] == places.tolist()
     assert winnowing.compare_with_next(docs).count() == len(odd_texts())
     assert winnowing.compare_with_next(empty).count() == 0
 
