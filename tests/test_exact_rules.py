@@ -18,11 +18,19 @@ from tests.conftest import rows_of_spark, sf_dir
 @pytest.mark.parametrize("text, rate", [
     ("200:5", 0.98), ("1000000000000000:1", 1.0), ("0.0000004:0.0000001", 0.75), ("20:5 ", None),
     ("20:5\u0085", None), ("0:5", None), ("0.00:5", None), ("5:20", -3.0), (" 30:1.\n", 0.97), (".5:.25", 0.5),
-    ("200:1", 1.0), ("1000:5.000000000000000000001", 0.99), ("1" + "0" * 50 + ":5" + "0" * 49, 0.5), (None, 0.91)])
+    ("200:1", 1.0), ("1000:5.000000000000000000001", 0.99), ("1" + "0" * 50 + ":5" + "0" * 49, 0.5), (None, 0.91),
+    ("2" + "0" * 39 + ":199" + "0" * 36 + "1", 0.0), ("2" + "0" * 39 + ":199" + "0" * 37, 0.01),
+    ("1." + "0" * 40 + "1:2", -1.0), ("3:1" + "0" * 60, -10.0 ** 60 / 3)])
 def test_discount_rate(spark, text, rate):
     assert spark.createDataFrame([(text,)], "d string").select(discount_rate("d")).first()[0] == rate
 
 
+def test_discount_rate_is_computed_in_small_steps(spark):
+    """No part of the text is worked out more than a few times, so the expression stays small."""
+    plan = spark.createDataFrame([("200:5",)], "d string").select(discount_rate("d"))._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("regexp_extract") <= 12
+
+
 def coordinate_descent(x, y, l1, l2):
     """Minimise (1/2n)|y - Xw - b|^2 + l1*|w|_1 + l2/2*|w|^2."""
     x, y, w = x - x.mean(0), y - y.mean(), np.zeros(x.shape[1])
