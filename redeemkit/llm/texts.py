@@ -36,12 +36,12 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
-def runs(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+def runs(batch: pa.RecordBatch, column: str = "text", most: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of bounded text, so that arrays over its characters stay small."""
     sizes = [len(value or b"") for value in batch.column(column).cast(pa.binary()).to_pylist()]
     start = total = 0
     for i, size in enumerate(sizes):
-        if i > start and total + size > RUN_BYTES:
+        if i > start and total + size > most:
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += size

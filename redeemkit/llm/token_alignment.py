@@ -39,8 +39,10 @@ from redeemkit.session import stable
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Links that are counted together before they are merged with earlier counts.
-COUNTED_TOGETHER = 4_000_000
+#: Bytes of text encoded together; a token takes about a hundred bytes while it is worked on.
+TEXT_TOGETHER = 1 << 20
+#: Bytes of links that are counted together before they are merged with earlier counts.
+COUNTED_TOGETHER = 16 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -147,7 +149,7 @@ def align_documents(docs: DataFrame, byte_level: str | None = None, pieces: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_level_vocabulary(paths[0]), piece_vocabulary(paths[1])
         for batch in batches:
-            for part in runs(batch):
+            for part in runs(batch, most=TEXT_TOGETHER):
                 found = align(part.column("text").to_pylist(), a, b)
                 columns = [part.column("doc_id")]
                 for ids, groups, counts in ((found.a, found.a_groups, found.a_counts),
@@ -192,7 +194,7 @@ def _link_rows(docs: DataFrame, paths: list[str]) -> DataFrame:
                       for side, sign in ((a, ","), (a, "|"), (b, ","), (b, ";")))
         width = link_type(a, b)
         for batch in batches:
-            for part in runs(batch):
+            for part in runs(batch, most=TEXT_TOGETHER):
                 found = align(part.column("text").to_pylist(), a, b)
                 a_ends, b_ends = [np.flatnonzero(np.append(groups[1:] != groups[:-1], True)[:len(groups)])
                                   for groups in (found.a_groups, found.b_groups)]
@@ -218,6 +220,7 @@ def count_links(rows: DataFrame, width: type) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, counts = np.empty(0, width), np.empty(0, np.int64)
         waiting: list[bytes] = []
+        size = 0
 
         def merge() -> tuple[np.ndarray, np.ndarray]:
             new, n = np.unique(np.frombuffer(b"".join(waiting), width), return_counts=True)
@@ -227,10 +230,11 @@ def count_links(rows: DataFrame, width: type) -> DataFrame:
         for batch in batches:
             for links in batch.column("links").to_pylist():
                 waiting.append(links)
-                if sum(map(len, waiting[-1:])) and len(waiting) % 256 == 0 or len(links) > COUNTED_TOGETHER:
-                    if sum(map(len, waiting)) > COUNTED_TOGETHER:
-                        kinds, counts = merge()
-                        waiting.clear()
+                size += len(links)
+                if size > COUNTED_TOGETHER:
+                    kinds, counts = merge()
+                    waiting.clear()
+                    size = 0
         kinds, counts = merge()
         for at in range(0, len(kinds), 50_000):
             yield pa.record_batch([pa.array(kinds[at:at + 50_000].astype(np.int64)), pa.array(counts[at:at + 50_000])],
