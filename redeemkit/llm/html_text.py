@@ -21,7 +21,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,17 @@ from pyspark.sql import functions as F
 
 from redeemkit.llm.texts import read_texts, text_or_empty
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+#: A tag's attributes up to its end; an end inside quotation marks doesn't count.
+ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
 ruby s samp small span strike strong sub sup time tt u var wbr""".split())
-CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CLOSED_BY_BLOCK = HEADINGS | {"p"}
 #: Elements, and words in the class, id or role of an element, that hold no article text.
 NOT_ARTICLE = frozenset("""head nav header footer aside form script style textarea title noscript template iframe
 button select option svg canvas object dialog menu xmp""".split())
@@ -51,49 +55,94 @@ LINKED_SHARE = 0.5
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "marked", "chars", "linked", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "dropped", "marks", "chars", "linked", "tags", "link_tags", "density", "sum",
+                 "in_article", "titled")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, marked: bool = False):
-        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.marks = tag, parent, dropped, marks
+        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
         self.children: list[Node | str] = []  # texts and nodes in page order
 
 
-def is_dropped(tag: str, attributes: str) -> bool:
+def is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether nothing in the element can be article text; a header within an article may have its title."""
     if tag in NOT_ARTICLE:
-        return True
+        return not (tag == "header" and in_article)
     return bool(attributes) and tag not in ("body", "html") and HIDDEN.search(attributes) is not None
 
 
-def is_marked(tag: str, attributes: str) -> bool:
-    """Whether the element's class, id or role has a word for something other than an article."""
-    if not attributes or tag in ("body", "html"):
-        return False
-    words = " ".join(["".join(found) for found in MARKS.findall(attributes)]).lower()
-    return not NOT_ARTICLE_MARKS.isdisjoint(re.split(r"[^a-z]+", ABOUT_OTHERS.sub(" ", words)))
+def marks_of(tag: str, attributes: str) -> frozenset[str]:
+    """Words in the element's class, id or role for something other than an article.
+
+    Only elements that hold others count: a heading's id is often made from its text.
+    """
+    if tag in ("body", "html") or tag in CLOSED_BY_BLOCK or tag in INLINE:
+        return frozenset()
+    words = " ".join(["".join(found) for found in MARKS.findall(attributes)]).lower() if attributes else ""
+    marks = NOT_ARTICLE_MARKS.intersection(re.split(r"[^a-z]+", ABOUT_OTHERS.sub(" ", words)))
+    return marks | {"header"} if tag == "header" else marks
+
+
+def tokens(page: str) -> Generator[tuple[str, str, str, int, int], int | None, None]:
+    """(slash, lower-case name, attributes, start, end) of each tag; names of comments and the like are empty.
+
+    Takes time in proportion to the page.  After a quotation mark that is never
+    closed, marks no longer count; after a tag that is never closed, all is text.
+    A place that is sent in is where the next tag is looked for.
+    """
+    at, quotes = page.find("<"), True
+    while at >= 0:
+        found = TAG.match(page, at)
+        if found:
+            rest = ATTRIBUTES.match(page, found.end()) if quotes else None
+            quotes = quotes and rest is not None
+            end = rest.end() if rest else page.find(">", found.end()) + 1
+        elif page.startswith("<!--", at):
+            end = page.find("-->", at + 4) + 3
+            end = len(page) if end < 3 else end
+        elif page[at + 1:at + 2] in ("!", "?"):
+            end = page.find(">", at) + 1
+        else:
+            at = page.find("<", at + 1)
+            continue
+        if not end:
+            return
+        jump = yield (found[1], found[2].lower(), page[found.end():end - 1], at, end) if found else ("", "", "", at, end)
+        at = page.find("<", jump or end)
 
 
 def parse(page: str) -> Node:
     """The tree of the page's elements that can hold article text, marked ones included."""
-    root = node = Node("html", None, False)
-    at, end = 0, len(page)
-    for found in iter(lambda: TOKEN.search(page, at), None):
-        if found.start() > at and not node.dropped:
-            node.children.append(page[at:found.start()])
-        at = found.end()
-        closing, tag = found[1], (found[2] or "").lower()
+    root = node = Node("html", None)
+    opened: Counter[str] = Counter()  # how many elements around the current place have each name
+    at, end, found = 0, len(page), tokens(page)
+    jump = None
+
+    def leave(inner: Node, outer: Node) -> Node:
+        while inner is not outer:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return outer
+
+    while (token := next(found, None) if jump is None else found.send(jump)) is not None:
+        closing, tag, attributes, start, after = token
+        jump = None
+        if start > at and not node.dropped:
+            node.children.append(page[at:start])
+        at = after
         if not tag:
             continue
         if closing:
-            match = node
+            match = node if opened[tag] else None
             while match is not None and match.tag != tag:
                 # An inline element's end can't close the block around it.
                 match = None if tag in INLINE and match.tag not in INLINE else match.parent
             if match is not None and match.parent is not None:
-                node = match.parent
+                node = leave(node, match.parent)
             continue
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(page, at)
-            at = close.end() if close else end
+            jump = at = close.end() if close else end
             continue
         if tag in VOID:
             if not node.dropped:
@@ -104,16 +153,19 @@ def parse(page: str) -> Node:
             above = node
             while above is not None and (above.tag in INLINE or above.tag in CLOSED_BY_BLOCK):
                 if above.tag in ended and above.parent is not None:
-                    node = above.parent
+                    node = leave(node, above.parent)
                     break
                 above = above.parent
-            if tag in ended and node.tag == tag and tag not in CLOSED_BY_BLOCK:
-                node = node.parent or node
-        child = Node(tag, node, node.dropped or is_dropped(tag, found[3]), is_marked(tag, found[3]))
+            if tag in ended and node.tag == tag and tag not in CLOSED_BY_BLOCK and node.parent:
+                node = leave(node, node.parent)
+        child = Node(tag, node)
+        child.dropped = node.dropped or is_dropped(tag, attributes, child.in_article)
+        child.marks = marks_of(tag, attributes)
         if not child.dropped:
             node.children.append(child)
-        if found[3].endswith("/") and tag not in INLINE:
+        if attributes.endswith("/") and tag not in INLINE:
             continue
+        opened[tag] += 1
         node = child
     if at < end and not node.dropped:
         node.children.append(page[at:])
@@ -138,17 +190,18 @@ def count_text(root: Node) -> list[Node]:
         node.linked = node.chars if node.tag == "a" else sum([child.linked for child in below])
         node.tags = sum([child.tags + 1 for child in below])
         node.link_tags = sum([child.link_tags + (child.tag == "a") for child in below])
+        node.titled = node.tag in HEADINGS or any([child.titled for child in below])
     return nodes
 
 
 def drop_marked(root: Node) -> None:
     """Take out marked elements, except those that hold the article or most of the text outside links."""
     nodes = count_text(root)
-    if not any([node.marked for node in nodes]):
+    if not any([node.marks for node in nodes]):
         return
     articles = [node for node in nodes if node.tag in ("article", "main")]
     # Reader comments can be article elements too; their marks count if the page has others.
-    articles = [node for node in articles if node.tag == "main" or not node.marked] or articles
+    articles = [node for node in articles if node.tag == "main" or not node.marks] or articles
     holders: set[int] = set()
     for node in articles:
         while node is not None and id(node) not in holders:
@@ -156,8 +209,9 @@ def drop_marked(root: Node) -> None:
             node = node.parent
     most = (root.chars - root.linked) / 2
     for node in nodes:
-        node.children = [child for child in node.children if isinstance(child, str) or not child.marked
-                         or id(child) in holders or child.chars - child.linked > most]
+        node.children = [child for child in node.children if isinstance(child, str) or not child.marks
+                         or id(child) in holders or child.chars - child.linked > most
+                         or child.in_article and child.titled and child.marks == {"header"}]
 
 
 def measure(root: Node) -> list[Node]:
@@ -188,9 +242,9 @@ def article_nodes(root: Node) -> set[int]:
         if node.tag in ("article", "main"):
             chosen.add(id(node))
             break
-        node = node.parent
+        path, node = node, node.parent
         threshold = min(threshold, node.density)
-        chosen.update(id(child) for child in node.children if isinstance(child, Node)
+        chosen.update(id(child) for child in node.children if isinstance(child, Node) and child is not path
                       and child.density >= threshold and child.linked <= LINKED_SHARE * child.chars)
     return chosen
 
