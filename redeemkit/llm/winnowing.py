@@ -98,23 +98,24 @@ def in_order_with_next(docs: DataFrame) -> DataFrame:
     are ordered by their texts.
     """
     rows = id_and_text(docs)
-    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))  # for the cuts only: it rounds large ids
     size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     parts = size // PART_BYTES + 1
     shares = [i / parts for i in range(1, parts)]
     cuts = sorted({*rows.select(place.alias("place")).approxQuantile("place", shares, 0.1 / parts)}) if shares else []
     ranges = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="place", outputCol="range")
     placed = (ranges.transform(rows.withColumn("place", place))
-              .select(F.col("range").cast("int").alias("part"), "place", "doc_id", "text"))
+              .select(F.col("range").cast("int").alias("part"), "doc_id", "text"))
     order = Window.orderBy("part")  # one row for each partition
-    openers = placed.groupBy("part").agg(F.max("place").alias("place"))
-    lenders = stable(openers.select("part", "place", F.coalesce(
+    openers = placed.groupBy("part").agg(F.max("doc_id").alias("opener"))
+    lenders = stable(openers.select(F.col("part").alias("lender"), "opener", F.coalesce(
         F.lead("part").over(order), F.min("part").over(order)).alias("borrower")))
-    lent = (placed.join(F.broadcast(lenders), ["part", "place"])
-            .select(F.col("borrower").alias("part"), "place", "doc_id", "text", F.lit(True).alias("borrowed")))
+    opens = (F.col("part") == F.col("lender")) & F.col("doc_id").eqNullSafe(F.col("opener"))
+    lent = (placed.join(F.broadcast(lenders), opens)
+            .select(F.col("borrower").alias("part"), "doc_id", "text", F.lit(True).alias("borrowed")))
     return (placed.withColumn("borrowed", F.lit(False)).unionByName(lent)
             .repartitionById(len(cuts or [0.0]) + 1, F.col("part"))
-            .sortWithinPartitions("borrowed", F.desc("place"), "text").drop("place"))
+            .sortWithinPartitions("borrowed", F.desc_nulls_last("doc_id"), "text"))
 
 
 def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
