@@ -11,7 +11,8 @@ speech and reference nearby, count as quotation; other hits count as abuse,
 more so beside another hit.  A logistic model turns these counts into a score.
 
 At most ``SAMPLE`` labelled documents are used.  Missing and empty texts have
-no hits and get the score of a document without any.
+no hits and get the score of a document without any.  Without labelled documents
+nothing counts as toxic and all scores are near 0.
 """
 
 from __future__ import annotations
@@ -169,6 +170,9 @@ class ToxicityScorer:
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     """Penalised maximum likelihood by Newton steps; hits can't lower a score."""
     weights = np.zeros(rows.shape[1])
+    if not len(rows):
+        weights[0] = -50.0
+        return weights
     weights[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     ridge = np.diag([1e-3, *[penalty] * (rows.shape[1] - 1)])
     for _ in range(50):
@@ -185,7 +189,7 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0) ->
 def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Words of documents (text, grade) that occur almost only where grade is 1."""
     words = sample.select("grade", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,40}"), 0))).alias("word"))
+        F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,}"), 0))).alias("word"))
     counted = words.groupBy("word").agg(F.sum("grade").alias("toxic"), F.count("*").alias("documents"))
     clean = F.col("documents") - F.col("toxic")
     weight = F.log((F.col("toxic") + 0.5) / (clean + 0.5))
