@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -223,6 +224,30 @@ def test_main_text_in_wrappers_named_after_other_parts(page):
         "The first part of a long enough text.\nThe second part of the same long text.")
 
 
+ARTICLE = ("<h2 id='search-and-replace'>On search</h2><p>" + "The first part of a long enough text. " * 4 + "</p><p>"
+           + "The second part of the same long text. " * 4 + "</p>")
+ARTICLE_TEXT = ("On search\n" + " ".join(["The first part of a long enough text."] * 4) + "\n"
+                + " ".join(["The second part of the same long text."] * 4))
+
+
+@pytest.mark.parametrize("page, text", [
+    # Nothing but the densities tells the menu from the article here.
+    ("<div><ul><li><a href=a>Home</a></li><li><a href=b>News</a></li><li><a href=c>About us</a></li></ul></div>"
+     "<div>{}</div><div><a href=d>Imprint</a> <a href=e>Contact</a></div>", ARTICLE_TEXT),
+    ("<header><h1>Site</h1></header><article><header class='entry-header'><h1>Title</h1></header>{}</article>",
+     "Title\n" + ARTICLE_TEXT),
+    ("<div class=menu>Menu</div><p title='a>b'>Before</p><main>{}</main>", ARTICLE_TEXT)])
+def test_main_text_by_density(page, text):
+    assert html_text.main_text(page.format(ARTICLE)) == text
+
+
+@pytest.mark.parametrize("page", ["<a " * 330_000, "<a \"'" * 200_000, "<a b='" * 160_000 + ">", "<!-- " * 200_000])
+def test_broken_pages_take_no_longer(page):
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 2
+
+
 def test_winnowing_finds_shared_passages():
     draw = random.Random(2)
     for _ in range(50):
@@ -235,9 +260,12 @@ def test_winnowing_finds_shared_passages():
     assert places.tolist() == expected and marks.tolist() == [hashes[i] for i in expected]
 
 
-def test_compare_with_next(docs, empty, spark):
+@pytest.mark.parametrize("first_id, part_bytes", [(0, 16 << 20), (2**60, 16 << 20), (2**60, 2_000)])
+def test_compare_with_next(docs, empty, spark, monkeypatch, first_id, part_bytes):
+    monkeypatch.setattr(winnowing, "PART_BYTES", part_bytes)
     rows = spark.createDataFrame([(i, prose(i, 5 + i)) for i in range(40)], "doc_id long, text string").repartition(4)
-    found = {r["doc_id"]: r for r in winnowing.compare_with_next(rows).collect()}
+    moved = rows.withColumn("doc_id", rows["doc_id"] + first_id)
+    found = {r["doc_id"] - first_id: r for r in winnowing.compare_with_next(moved).collect()}
     for i in range(40):
         own, after = prose(i, 5 + i), prose((i - 1) % 40, 5 + (i - 1) % 40)
         edited = own[:len(own) - len(own) // 2] + after[:len(own) // 2]
