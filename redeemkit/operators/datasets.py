@@ -10,34 +10,48 @@ lookup holds exactly one row per pair, the join never adds or drops rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemkit.functions.expressions import discount_rate, impute_distance, purchase_label
 from redeemkit.operators.events import (SCORING, TRAIN, VALIDATION, FeatureWindow,
-                                        classify_events, in_sample)
+                                        classify_events, in_sample, sample_window)
 from redeemkit.operators.features import (COUNTS, PAIR_KEYS, WANTED, WARM, count_flags,
                                           feature_lookup)
+from redeemkit.session import stable
 from redeemkit.sources.schemas import (FEATURE_FIELDS, LOG_COLUMNS, PAIR_FEATURES,
                                        SCORING_COLUMNS)
 
 FEATURE_COUNT_COLUMNS = [name for name, _ in FEATURE_FIELDS if name not in ("f9", "f10")]
 
 
-def _pair_table(flagged: DataFrame) -> DataFrame:
-    """Sum 0/1 count flags and OR the ``mark`` bits (looked up, warm) per pair.
+def window_pairs(log: DataFrame, windows: dict[str, FeatureWindow], marks: dict[str, Column],
+                 rows: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """R, U, K, N per pair for each named window, with its ``mark`` bits (looked up, warm).
+
+    One aggregate over the log counts all windows, and one checkpoint holds
+    them.  ``marks`` gives the bits of a classified row.  The pairs of ``rows``
+    are looked up as well; they are stacked onto the log, so that the same
+    shuffle finds them.
 
     Pair keys are never null in the log; a row without both keys cannot
     belong to a pair.
     """
-    keyed = flagged.filter(F.col("user_id").isNotNull() & F.col("merchant_id").isNotNull())
-    return keyed.groupBy(*PAIR_KEYS).agg(
-        *[F.sum(c).alias(c) for c in COUNTS], F.bit_or("mark").alias("mark"))
-
-
-def _flag_columns(window: FeatureWindow):
-    flags = count_flags(window)
-    return [F.coalesce(flags[c], F.lit(False)).cast("int").alias(c) for c in COUNTS]
+    columns = []
+    for name, window in windows.items():
+        flags = count_flags(window)
+        columns += [F.coalesce(flags[c], F.lit(False)).cast("int").alias(f"{name}_{c}") for c in COUNTS]
+        columns.append(marks[name].alias(f"{name}_mark"))
+    stacked = classify_events(log).select(*PAIR_KEYS, *columns)
+    for name, keys in (rows or {}).items():
+        stacked = stacked.unionByName(keys.select(*PAIR_KEYS, F.lit(WANTED).alias(f"{name}_mark")),
+                                      allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(f"{name}_{c}"), F.lit(0)).alias(f"{name}_{c}") for name in windows for c in COUNTS]
+    bits = [F.coalesce(F.bit_or(f"{name}_mark"), F.lit(0)).alias(f"{name}_mark") for name in windows]
+    keyed = stacked.filter(F.col("user_id").isNotNull() & F.col("merchant_id").isNotNull())
+    table = stable(keyed.groupBy(*PAIR_KEYS).agg(*sums, *bits))
+    return {name: table.select(*PAIR_KEYS, *[F.col(f"{name}_{c}").alias(c) for c in [*COUNTS, "mark"]])
+            .where("R + U + N > 0 OR mark <> 0") for name in windows}
 
 
 def _warm_flag(window: FeatureWindow):
@@ -63,29 +77,42 @@ def finish_features(joined: DataFrame, leading: list[str], tail: list) -> DataFr
     return joined.select(*leading, *features, *tail)
 
 
-def labelled_set(log: DataFrame, window: FeatureWindow) -> DataFrame:
-    """Sampled rows of ``window`` with the 22 features and the label.
+def _sample_mark(window: FeatureWindow) -> Column:
+    return F.when(in_sample(window), F.lit(WANTED)).otherwise(F.lit(0))
+
+
+def _labelled_rows(log: DataFrame, window: FeatureWindow, pairs: DataFrame) -> DataFrame:
+    rows = sample_window(classify_events(log), window)
+    lookup = feature_lookup(pairs).drop("warm")
+    return finish_features(rows.join(lookup, PAIR_KEYS, "left"), LOG_COLUMNS, ["label"])
+
+
+def labelled_sets(log: DataFrame, windows: dict[str, FeatureWindow]) -> dict[str, DataFrame]:
+    """Sampled rows of each named window with the 22 features and the label.
 
     Features count every classified row of the log that the window admits
     (not only sampled rows), so sampled rows before the cutoff feed their own
-    features.
+    features.  The log is counted once for all windows.
     """
-    classified = classify_events(log).withColumn("_sampled", in_sample(window))
-    pairs = _pair_table(classified.select(
-        *PAIR_KEYS, *_flag_columns(window),
-        F.when(F.col("_sampled"), F.lit(WANTED)).otherwise(F.lit(0)).alias("mark")))
-    lookup = feature_lookup(pairs).drop("warm")
-    rows = (classified.filter("_sampled")
-            .withColumn("label", purchase_label("purchase_date", window.label_start)))
-    return finish_features(rows.join(lookup, PAIR_KEYS, "left"), LOG_COLUMNS, ["label"])
+    pairs = window_pairs(log, windows, {name: _sample_mark(window) for name, window in windows.items()})
+    return {name: _labelled_rows(log, window, pairs[name]) for name, window in windows.items()}
+
+
+def labelled_and_scoring_sets(log: DataFrame, rows: DataFrame, windows: dict[str, FeatureWindow],
+                              scoring: FeatureWindow = SCORING) -> tuple[dict[str, DataFrame], DataFrame]:
+    """``labelled_sets`` and the ``scoring_set`` of ``rows``, with the log counted once for all."""
+    marks = {name: _sample_mark(window) for name, window in windows.items()} | {"scoring": _warm_mark(scoring)}
+    pairs = window_pairs(log, windows | {"scoring": scoring}, marks, {"scoring": rows})
+    return ({name: _labelled_rows(log, window, pairs[name]) for name, window in windows.items()},
+            _scored_rows(rows, pairs["scoring"]))
 
 
 def training_set(log: DataFrame, window: FeatureWindow = TRAIN) -> DataFrame:
-    return labelled_set(log, window)
+    return labelled_sets(log, {"training": window})["training"]
 
 
 def validation_set(log: DataFrame, window: FeatureWindow = VALIDATION) -> DataFrame:
-    return labelled_set(log, window)
+    return labelled_sets(log, {"validation": window})["validation"]
 
 
 def forward_only(labelled: DataFrame, window: FeatureWindow, within_days: int = 15) -> DataFrame:
@@ -97,19 +124,14 @@ def forward_only(labelled: DataFrame, window: FeatureWindow, within_days: int =
                                                 "received_date")))
 
 
-def scoring_lookup(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCORING) -> DataFrame:
-    """Feature lookup for the pairs of ``rows`` from the log history of ``window``,
-    with ``warm`` = 1 when the pair has a classified row anchored in the window.
+def _warm_mark(window: FeatureWindow) -> Column:
+    return F.when(_warm_flag(window), F.lit(WARM)).otherwise(F.lit(0))
 
-    History and the keys to score are stacked and aggregated together, so one
-    shuffle yields both the counts and the set of pairs to look up.
-    """
-    history = classify_events(log).select(
-        *PAIR_KEYS, *_flag_columns(window),
-        F.when(_warm_flag(window), F.lit(WARM)).otherwise(F.lit(0)).alias("mark"))
-    keys = rows.select(*PAIR_KEYS, *[F.lit(0).alias(c) for c in COUNTS],
-                       F.lit(WANTED).alias("mark"))
-    return feature_lookup(_pair_table(history.unionByName(keys)))
+
+def _scored_rows(rows: DataFrame, pairs: DataFrame, keep_warm_flag: bool = False) -> DataFrame:
+    tail = [F.coalesce("warm", F.lit(0)).cast("int").alias("is_warm")] if keep_warm_flag else []
+    joined = rows.select(*SCORING_COLUMNS).join(feature_lookup(pairs), PAIR_KEYS, "left")
+    return finish_features(joined, SCORING_COLUMNS, tail)
 
 
 def scoring_set(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCORING,
@@ -119,10 +141,8 @@ def scoring_set(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCORING
     Warm and cold pairs take the same path: a pair without history simply
     finds zero counts, while its customer and merchant features still apply.
     """
-    lookup = scoring_lookup(log, rows, window)
-    tail = [F.coalesce("warm", F.lit(0)).cast("int").alias("is_warm")] if keep_warm_flag else []
-    joined = rows.select(*SCORING_COLUMNS).join(lookup, PAIR_KEYS, "left")
-    return finish_features(joined, SCORING_COLUMNS, tail)
+    pairs = window_pairs(log, {"scoring": window}, {"scoring": _warm_mark(window)}, {"scoring": rows})
+    return _scored_rows(rows, pairs["scoring"], keep_warm_flag)
 
 
 def cold_start_features(log: DataFrame, rows: DataFrame, window: FeatureWindow = SCORING) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from redeemkit.functions.expressions import QUICK_DAYS, capped_ratio, redemption_lag, safe_ratio
 from redeemkit.operators.events import PLAIN, REDEEMED, FeatureWindow, classify_events, in_history
-from redeemkit.session import stable
 
 PAIR_KEYS = ["user_id", "merchant_id"]
 COUNTS = ["R", "U", "K", "N"]
@@ -114,12 +113,11 @@ def feature_lookup(pairs: DataFrame) -> DataFrame:
     big row table later needs a single join on the pair key.  A key with no
     activity gets zeros, which the ratio rules keep at 0.
 
-    ``pairs`` is checkpointed first: its three consumers (looked-up pairs,
-    customer and merchant roll-ups) then read the small materialised pair
+    ``pairs`` should come from a checkpoint: its three consumers (looked-up
+    pairs, customer and merchant roll-ups) then read the small materialised pair
     table instead of each scanning and shuffling the log again, and a lost
     executor later recomputes from the checkpoint, not from the log.
     """
-    pairs = stable(pairs)
     wanted_bit = (F.col("mark").bitwiseAND(WANTED)) != 0
     sums = [F.sum(c).alias(c) for c in COUNTS]
     users = (pairs.groupBy("user_id").agg(*sums, F.bit_or("mark").alias("mark"))

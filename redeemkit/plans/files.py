@@ -18,7 +18,7 @@ from redeemkit.operators import datasets, events, features
 from redeemkit.operators.events import PLAIN, REDEEMED, SCORING, TRAIN, VALIDATION
 from redeemkit.session import shared_path
 from redeemkit.sources import store, tables, text
-from redeemkit.sources.schemas import (LOG_COLUMNS, PAIR_FEATURES, SCORING_TABLE,
+from redeemkit.sources.schemas import (COUPON_LOG, LOG_COLUMNS, PAIR_FEATURES, SCORING_TABLE,
                                        TRAINING_TABLE)
 
 FEATURE_FILES = {
@@ -31,21 +31,16 @@ FEATURE_FILES = {
 def write_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the training, validation and scoring feature files.
 
-    The pair, customer and merchant counts of each window are built once per
-    file.  The returned counts are read back from the committed files, so
+    One pass over the log counts all three windows.  The returned counts are read back from the committed files, so
     they describe what was written.
     """
     log = tables.coupon_log(spark, data_dir)
     rows = tables.scoring_log(spark, data_dir)
-    built = {
-        "training": datasets.training_set(log, TRAIN),
-        "validation": datasets.validation_set(log, VALIDATION),
-        "scoring": datasets.scoring_set(log, rows, SCORING),
-    }
+    labelled, scoring = datasets.labelled_and_scoring_sets(log, rows, {"training": TRAIN, "validation": VALIDATION}, SCORING)
     base = shared_path(spark, "feature_files", data_dir)
     summaries = []
-    for name, df in built.items():
-        store.write_version(df, f"{base}/{name}", "csv", options=text.TEXT_OPTIONS)
+    for name, df in {**labelled, "scoring": scoring}.items():
+        store.write_version(text.mark_null_words(df), f"{base}/{name}", "csv", options=text.TEXT_OPTIONS)
         written = store.read_latest(spark, f"{base}/{name}", "csv", FEATURE_FILES[name],
                                     text.READ_OPTIONS)
         positives = (F.count_if(F.col("label") == 1) if "label" in written.columns
@@ -62,34 +57,48 @@ def feature_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training set as headerless text and read it back."""
     train = datasets.training_set(tables.coupon_log(spark, data_dir), TRAIN)
     base = shared_path(spark, "round_trip", data_dir)
-    store.write_version(train, base, "csv", options=text.TEXT_OPTIONS)
-    return store.read_latest(spark, base, "csv", TRAINING_TABLE, text.READ_OPTIONS)
+    store.write_version(text.mark_null_words(train), base, "csv", options=text.TEXT_OPTIONS)
+    return text.unmark_null_words(store.read_latest(spark, base, "csv", TRAINING_TABLE, text.READ_OPTIONS))
 
 
-def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the raw log into a typed event table and a quarantine table.
+def write_event_tables(log: DataFrame, base: str) -> DataFrame:
+    """Split a raw log into a typed event table and a quarantine table below ``base``.
 
     Rows without class go to quarantine as 'no_class', classified rows
-    without any anchor date as 'no_anchor_date'.  Each table is written
-    as Parquet in its own pass over the log, and the event table is
+    without any anchor date as 'no_anchor_date', and records whose text is in
+    a column ``malformed`` as 'malformed', together with that text.  Each table
+    is written as Parquet in its own pass over the log, and the event table is
     returned as read back from its committed version.
     """
-    log = tables.coupon_log(spark, data_dir)
-    tagged = log.withColumn("event_class", events.event_class()).withColumn(
-        "anchor_date", F.coalesce("purchase_date", "received_date"))
-    reason = (F.when(F.col("event_class").isNull(), F.lit("no_class"))
-              .when(F.col("anchor_date").isNull(), F.lit("no_anchor_date")))
-    tagged = tagged.withColumn("reason", reason)
-    base = shared_path(spark, "ingest", data_dir)
-    store.write_version(tagged.filter(F.col("reason").isNull()).drop("reason"), f"{base}/events")
-    store.write_version(tagged.filter(F.col("reason").isNotNull())
-                        .select(*LOG_COLUMNS, "reason"), f"{base}/quarantine")
-    return store.read_latest(spark, f"{base}/events")
-
-
-def read_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table written by the last committed ingest."""
-    return store.read_latest(spark, f"{shared_path(spark, 'ingest', data_dir)}/quarantine")
+    malformed = F.col("malformed") if "malformed" in log.columns else F.lit(None)
+    reason = (F.when(malformed.isNotNull(), F.lit("malformed"))
+              .when(events.event_class().isNull(), F.lit("no_class"))
+              .when(F.coalesce("purchase_date", "received_date").isNull(), F.lit("no_anchor_date")))
+    tagged = log.withColumn("reason", reason)
+    good = events.classify_events(tagged.filter(F.col("reason").isNull()))
+    store.write_version(good.select(*LOG_COLUMNS, "event_class", "anchor_date"), f"{base}/events")
+    text_of = ["malformed"] if "malformed" in log.columns else []
+    store.write_version(tagged.filter(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason", *text_of),
+                        f"{base}/quarantine")
+    return store.read_latest(log.sparkSession, f"{base}/events")
+
+
+def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed event table of the raw log; unusable rows are put into quarantine."""
+    return write_event_tables(tables.coupon_log(spark, data_dir), shared_path(spark, "ingest", data_dir))
+
+
+def ingest_text_log(spark: SparkSession, path: str) -> DataFrame:
+    """The typed event table of a log in headerless text files at ``path``; unusable records
+    are put into quarantine, also those whose fields don't fit the seven columns."""
+    log = text.read_table_text(spark, path, COUPON_LOG, malformed="malformed")
+    return write_event_tables(log, shared_path(spark, "ingest_text", path))
+
+
+def read_quarantine(spark: SparkSession, source: str, job: str = "ingest") -> DataFrame:
+    """The quarantine table written by the last committed ingest of ``source``, a data folder
+    or, for the job ``ingest_text``, a path of text files."""
+    return store.read_latest(spark, f"{shared_path(spark, job, source)}/quarantine")
 
 
 def pair_count_changes(log: DataFrame, after: date, upto: date,

@@ -32,7 +32,8 @@ def test_matches_sql(spark, job, sql, data):
 def test_text_round_trip_keeps_awkward_text(spark, tmp_path):
     # Made-up rows with awkward discount texts: padding, tabs, line breaks,
     # quotes, commas, a full-width colon and an empty string.
-    texts = [" 20:1 ", "\t30:5\n", 'a "quoted", text', "200：5", "", None, "NULL"]
+    texts = [" 20:1 ", "\t30:5\n", 'a "quoted", text', "200：5", "", None, "NULL", "null", "\\null", "\\\\null",
+             "\r\n", "null\n", "\\", '"', ",", "\\\""]
     rows = [Row(user_id=i, merchant_id=1, coupon_id=None if i % 2 else i, discount=t,
                 distance=None, received_date=date(2016, 1, 1 + i), purchase_date=None)
             for i, t in enumerate(texts)]
@@ -43,6 +44,22 @@ def test_text_round_trip_keeps_awkward_text(spark, tmp_path):
     assert Counter(rows_of_spark(back)) == Counter(rows_of_spark(df))
 
 
+def test_text_ingest_sorts_out_unusable_records(spark, tmp_path):
+    # Made-up records of a raw export, some of them damaged.
+    (tmp_path / "log.csv").write_text('1,2,3,"20:1",null,20160105,null\n1,2,3,\\null,4,20160105,20160106\n'
+                                      "1,2,null,null,null,null,null\n1,2,3,0.9,null,null,null\n"
+                                      "1,2,3,0.9,near,20160105,null\n1,2,3\n1,2,3,0.9,1,2016-1-5,null\n"
+                                      '1,2,3,"line\nbreak, comma",1,20160105,null\n1,2,3,0.9,1,20160105,null,more\n')
+    for _ in range(2):  # a rerun leaves the same tables
+        kept = files.ingest_text_log(spark, str(tmp_path / "log.csv"))
+        assert Counter((r["discount"], r["event_class"], str(r["anchor_date"])) for r in kept.collect()) == Counter(
+            [("20:1", "unredeemed", "2016-01-05"), ("null", "redeemed", "2016-01-06"),
+             ("line\nbreak, comma", "unredeemed", "2016-01-05")])
+        quarantined = files.read_quarantine(spark, str(tmp_path / "log.csv"), "ingest_text").collect()
+        assert Counter(r["reason"] for r in quarantined) == {"no_class": 1, "no_anchor_date": 1, "malformed": 4}
+        assert all((r["malformed"] is not None) == (r["reason"] == "malformed") for r in quarantined)
+
+
 def test_ingest_partitions_the_log(spark):
     folder = sf_dir("odd")
     kept = files.ingest_event_log(spark, folder)
