@@ -161,7 +161,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     roots = connected_components(near_links(groups.select("fingerprint"), max_bits, segments))
     rooted = (groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored first, so that the join may split a partition with a very large class.
+    smallest = stable(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     classes = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
