@@ -27,7 +27,7 @@ def null_counts(df: DataFrame, columns: list[str] | None = None,
     agg = df.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"),
                                  *[F.count_if(missing(c)).alias(f"_null_{c}") for c in columns])
     long = agg.unpivot([*group, "rows"], [f"_null_{c}" for c in columns], "column_name", "nulls")
-    return long.select(*group, F.substring("column_name", 7, 1_000).alias("column_name"),
+    return long.select(*group, F.substr("column_name", F.lit(len("_null_") + 1)).alias("column_name"),
                        "rows", "nulls")
 
 
