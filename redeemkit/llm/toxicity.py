@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit.llm.quality import rated_sample
-from redeemkit.llm.texts import id_and_text, read_texts, remainder_of_id
+from redeemkit.llm.texts import id_and_text, read_texts, remainder_of_id, runs
 
 SAMPLE = 20_000
 #: Terms in the lexicon at most, the most telling first.
@@ -37,6 +37,10 @@ LEAST_TOXIC, LARGEST_CLEAN_SHARE = 3, 0.2
 #: Words on each side that decide whether a hit is quoted.
 CONTEXT = 5
 TOXIC_FROM = 0.3
+#: Distinct words remembered by a task before it starts afresh.
+REMEMBERED_WORDS = 200_000
+#: Bytes of text that are taken out of a batch together.
+TEXT_TOGETHER = 1 << 20
 
 WORD = re.compile(r"[^\W_]+(?:[*@$0-9][^\W_]+)*")
 QUOTES = frozenset('"“”„«»‘‚')
@@ -135,7 +139,7 @@ class ToxicityScorer:
     def hits(self, text: str) -> list[tuple[int, int, int]]:
         """(place among the words, edits, term) of each hit."""
         words, known = text.split(), self.known
-        if len(known) > 400_000:
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
         for word in set(words).difference(known):
             known[word] = max((self.matcher.match(w) for w in WORD.findall(word.lower())), default=(-1, -1),
@@ -189,7 +193,7 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0) ->
 def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Words of documents (text, grade) that occur almost only where grade is 1."""
     words = sample.select("grade", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,}"), 0))).alias("word"))
+        F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,40}"), 0))).alias("word"))
     counted = words.groupBy("word").agg(F.sum("grade").alias("toxic"), F.count("*").alias("documents"))
     clean = F.col("documents") - F.col("toxic")
     weight = F.log((F.col("toxic") + 0.5) / (clean + 0.5))
@@ -219,10 +223,11 @@ def score_toxicity(docs: DataFrame, scorer: ToxicityScorer, toxic_from: float =
     """doc_id, score from 0 to 1 and the predicted label of each document."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = scorer.score(batch.column("text").to_pylist())
-            yield pa.record_batch([batch.column("doc_id"), pa.array(scores),
-                                   pa.array((scores >= toxic_from).astype(np.int32))],
-                                  ["doc_id", "score", "predicted"])
+            for part in runs(batch, most=TEXT_TOGETHER):
+                scores = scorer.score(part.column("text").to_pylist())
+                yield pa.record_batch([part.column("doc_id"), pa.array(scores),
+                                       pa.array((scores >= toxic_from).astype(np.int32))],
+                                      ["doc_id", "score", "predicted"])
     return id_and_text(docs).mapInArrow(score, "doc_id long, score double, predicted int")
 
 
@@ -232,8 +237,9 @@ def drop_toxic_documents(docs: DataFrame, scorer: ToxicityScorer, toxic_from: fl
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column(at).to_pylist()]
-            yield batch.filter(pa.array(scorer.score(texts) < toxic_from))
+            for part in runs(batch, batch.schema.names[at], TEXT_TOGETHER):
+                texts = [text or "" for text in part.column(at).to_pylist()]
+                yield part.filter(pa.array(scorer.score(texts) < toxic_from))
     return docs.mapInArrow(keep, docs.schema)
 
 
