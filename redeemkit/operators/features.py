@@ -101,7 +101,7 @@ def merchant_features(log: DataFrame, window: FeatureWindow) -> DataFrame:
 WANTED, WARM = 2, 1
 
 
-def feature_lookup(pairs: DataFrame) -> DataFrame:
+def feature_lookup(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per looked-up pair of ``pairs`` with all twenty count features
     and ``warm``.
 
@@ -111,7 +111,8 @@ def feature_lookup(pairs: DataFrame) -> DataFrame:
     rolled up from every pair (looked up or not), kept for the keys that
     occur in a looked-up pair, and joined onto the looked-up pairs, so the
     big row table later needs a single join on the pair key.  A key with no
-    activity gets zeros, which the ratio rules keep at 0.
+    activity gets zeros, which the ratio rules keep at 0.  With columns ``by``
+    (such as the cutoff), each of their values has a history of its own.
 
     ``pairs`` should come from a checkpoint: its three consumers (looked-up
     pairs, customer and merchant roll-ups) then read the small materialised pair
@@ -120,11 +121,11 @@ def feature_lookup(pairs: DataFrame) -> DataFrame:
     """
     wanted_bit = (F.col("mark").bitwiseAND(WANTED)) != 0
     sums = [F.sum(c).alias(c) for c in COUNTS]
-    users = (pairs.groupBy("user_id").agg(*sums, F.bit_or("mark").alias("mark"))
-             .filter(wanted_bit).select("user_id", *user_feature_columns()))
-    merchants = (pairs.groupBy("merchant_id").agg(*sums, F.bit_or("mark").alias("mark"))
-                 .filter(wanted_bit).select("merchant_id", *merchant_feature_columns()))
+    users = (pairs.groupBy(*by, "user_id").agg(*sums, F.bit_or("mark").alias("mark"))
+             .filter(wanted_bit).select(*by, "user_id", *user_feature_columns()))
+    merchants = (pairs.groupBy(*by, "merchant_id").agg(*sums, F.bit_or("mark").alias("mark"))
+                 .filter(wanted_bit).select(*by, "merchant_id", *merchant_feature_columns()))
     warm = ((F.col("mark").bitwiseAND(WARM)) != 0).cast("int").alias("warm")
-    wanted = pairs.filter(wanted_bit).select(*PAIR_KEYS, *pair_feature_columns(), warm)
-    return (wanted.join(users, "user_id", "left")
-            .join(merchants, "merchant_id", "left"))
+    wanted = pairs.filter(wanted_bit).select(*by, *PAIR_KEYS, *pair_feature_columns(), warm)
+    return (wanted.join(users, [*by, "user_id"], "left")
+            .join(merchants, [*by, "merchant_id"], "left"))
