@@ -89,7 +89,7 @@ def score_tallies(df: DataFrame, keys: list[str], score: str = "score",
                  F.count_if(F.col(label) == 0).alias("neg")))
 
 
-def _auc_from_ranked(ranked: DataFrame, keys: list[str]) -> DataFrame:
+def auc_from_ranked(ranked: DataFrame, keys: list[str]) -> DataFrame:
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     wins = F.sum(pos * (F.col("neg_before") + neg * 0.5))
     total_pos, total_neg = F.sum("pos"), F.sum("neg")
@@ -104,7 +104,7 @@ def auc_by_group(df: DataFrame, keys: list[str], score: str = "score",
     """Rows, positives and AUC per group (ties count one half; null if a class
     is absent).  Rows with a null score are left out."""
     ranked = prefix_sums(score_tallies(df, keys, score, label), keys, "score", ["pos", "neg"])
-    return _auc_from_ranked(ranked, keys)
+    return auc_from_ranked(ranked, keys)
 
 
 def roc_curve(df: DataFrame, keys: list[str], score: str = "score",
@@ -150,7 +150,7 @@ def binned_auc(df: DataFrame, keys: list[str], bins: int = 1000, score: str = "s
               .agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     below = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     ranked_bins = binned.withColumn("neg_before", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    return _auc_from_ranked(ranked_bins, keys)
+    return auc_from_ranked(ranked_bins, keys)
 
 
 def accuracy(df: DataFrame, keys: list[str], label: str = "label",
