@@ -140,6 +140,12 @@ def discount_rate(discount, default: float = DEFAULT_DISCOUNT_RATE) -> Column:
         let(F.regexp_replace(_col(discount), _OUTER_SPACE, ""), parsed))
 
 
+def spend_threshold(discount) -> Column:
+    """The amount to spend where ``discount_rate`` reads ``x:y``, else null."""
+    text = F.regexp_replace(_col(discount), _OUTER_SPACE, "")
+    return F.when(text.rlike(_RATIO), F.regexp_extract(text, _RATIO, 1).cast("double"))
+
+
 def discount_kind(discount) -> Column:
     """'ratio' for ``x:y`` text, 'rate' for a lone number, 'missing' for no
     text and 'unparsable' for anything else, by the rules of ``discount_rate``."""

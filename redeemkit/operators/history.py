@@ -12,10 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redeemkit.functions.expressions import QUICK_DAYS, discount_rate, impute_distance, purchase_label
+from redeemkit.functions.expressions import (QUICK_DAYS, discount_rate, impute_distance, purchase_label, safe_ratio,
+                                             spend_threshold)
 from redeemkit.operators.features import PAIR_KEYS
 from redeemkit.session import stable
-from redeemkit.sources.schemas import LOG_COLUMNS
+from redeemkit.sources.schemas import EXPERIMENT_ROWS, LOG_COLUMNS
 
 EVENTS = ["received", "used", "plain"]
 HISTORY_COLUMNS = [f"{grain}_{event}" for grain in ("pair", "user", "merchant") for event in EVENTS]
@@ -69,3 +70,42 @@ def point_in_time_set(log: DataFrame, last_receipt: date = LAST_RECEIPT, within_
         *LOG_COLUMNS, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in HISTORY_COLUMNS],
         impute_distance("distance").alias("f9"), discount_rate("discount").alias("f10"),
         purchase_label("purchase_date", None, within_days, "received_date").alias("label"))
+
+
+def coupon_receipt_days(log: DataFrame) -> DataFrame:
+    """For each customer, coupon and day of receipt: earlier receipts of the coupon by anyone, the
+    customer's receipts of that day, and the days between receipts.
+
+    All windows run over one row a day.
+    """
+    days = stable(log.where("coupon_id IS NOT NULL AND received_date IS NOT NULL")
+                  .groupBy("user_id", "coupon_id", "received_date").agg(F.count("*").alias("n")))
+    of_coupon = Window.partitionBy("coupon_id").orderBy("received_date")
+    of_user = Window.partitionBy("user_id").orderBy("received_date")
+    of_both = Window.partitionBy("user_id", "coupon_id").orderBy("received_date")
+    earlier = F.sum("n").over(of_coupon.rowsBetween(Window.unboundedPreceding, -1))
+    coupons = (days.groupBy("coupon_id", "received_date").agg(F.sum("n").alias("n"))
+               .select("coupon_id", "received_date", F.coalesce(earlier, F.lit(0)).alias("coupon_received")))
+    users = (days.groupBy("user_id", "received_date").agg(F.sum("n").alias("day_user_received"))
+             .withColumn("days_since_last_receipt", F.datediff("received_date", F.lag("received_date").over(of_user))))
+    return (days.select("user_id", "coupon_id", "received_date",
+                        F.datediff("received_date", F.lag("received_date").over(of_both)).alias("day_gap_before"),
+                        F.datediff(F.lead("received_date").over(of_both), "received_date").alias("day_gap_after"))
+            .join(coupons, ["coupon_id", "received_date"]).join(users, ["user_id", "received_date"]))
+
+
+def experiment_set(log: DataFrame, first: date, ends: dict[str, date], within_days: int = QUICK_DAYS) -> DataFrame:
+    """The labelled rows of the model experiments: coupons received from ``first`` on, each in the
+    first dataset of ``ends`` whose last day isn't over."""
+    dataset = F.coalesce(*[F.when(F.col("received_date") <= F.lit(end), F.lit(name)) for name, end in ends.items()])
+    rows = (log.where(F.col("coupon_id").isNotNull() & (F.col("received_date") >= F.lit(first)))
+            .withColumn("dataset", dataset).where("dataset IS NOT NULL"))
+    history = history_before_receipts(log).withColumnRenamed("day", "received_date")
+    joined = (rows.join(history, [*PAIR_KEYS, "received_date"])
+              .join(coupon_receipt_days(log), ["user_id", "coupon_id", "received_date"]))
+    made = joined.withColumns({
+        "label": purchase_label("purchase_date", None, within_days, "received_date"),
+        "discount_rate": discount_rate("discount"), "spend_threshold": spend_threshold("discount"),
+        "user_use_rate": safe_ratio("user_used", "user_received"),
+        "merchant_use_rate": safe_ratio("merchant_used", "merchant_received")})
+    return made.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXPERIMENT_ROWS.fields])

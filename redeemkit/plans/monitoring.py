@@ -90,8 +90,8 @@ def weekly_redemption_lag_profile(spark: SparkSession, data_dir: str) -> DataFra
 
 
 _KIND_SQL = f"""CASE WHEN discount IS NULL THEN 'missing'
-  WHEN regexp_full_match({q.trimmed('discount')}, '{q._NUM}:{q._NUM}') THEN 'ratio'
-  WHEN regexp_full_match({q.trimmed('discount')}, '[+-]?{q._NUM}') THEN 'rate'
+  WHEN regexp_full_match({q.trimmed('discount')}, '{q.NUMBER}:{q.NUMBER}') THEN 'ratio'
+  WHEN regexp_full_match({q.trimmed('discount')}, '[+-]?{q.NUMBER}') THEN 'rate'
   ELSE 'unparsable' END"""
 
 WEEKLY_REDEMPTION_LAG_PROFILE_SQL = f"""WITH r AS (

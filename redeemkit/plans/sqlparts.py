@@ -17,7 +17,7 @@ CLASSIFIED = """SELECT *,
   coalesce(purchase_date, received_date) AS anchor_date
 FROM coupon_log"""
 
-_NUM = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+NUMBER = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
 
 def trimmed(col: str) -> str:
@@ -30,10 +30,10 @@ def rate(col: str) -> str:
     x = f"CAST(CAST(split_part({t}, ':', 1) AS DECIMAL(20,6)) * 1000000 AS HUGEINT)"
     y = f"CAST(CAST(split_part({t}, ':', 2) AS DECIMAL(20,6)) * 1000000 AS HUGEINT)"
     return f"""(CASE WHEN {col} IS NULL THEN 0.91
-  WHEN regexp_full_match({t}, '{_NUM}:{_NUM}') THEN
+  WHEN regexp_full_match({t}, '{NUMBER}:{NUMBER}') THEN
     CASE WHEN {x} = 0 THEN NULL
     ELSE sign({x} - {y}) * ((200 * abs({x} - {y}) + {x}) // (2 * {x})) / 100.0 END
-  WHEN regexp_full_match({t}, '[+-]?{_NUM}') THEN CAST({t} AS DOUBLE)
+  WHEN regexp_full_match({t}, '[+-]?{NUMBER}') THEN CAST({t} AS DOUBLE)
   END)"""
 
 

@@ -14,6 +14,7 @@ from redeemkit.sources.schemas import COUPON_LOG
 from tests.conftest import assert_same_rows, duck, rows_of_spark, sf_dir
 
 CASES = [(jobs.point_in_time_training_set, jobs.POINT_IN_TIME_TRAINING_SET_SQL),
+         (jobs.build_experiment_files, jobs.BUILD_EXPERIMENT_FILES_SQL),
          (drift.feature_drift_report, drift.FEATURE_DRIFT_REPORT_SQL)]
 
 
