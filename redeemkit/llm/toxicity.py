@@ -5,6 +5,7 @@ in toxic ones.  It is kept as a trie, and intersected with Levenshtein
 automata: a state is the set of trie nodes that a word's beginning can have
 reached, each with the edits spent.  States are built when first needed, so
 each word is read by table look-ups, and most words end after a few letters.
+A Python worker keeps them from task to task.
 
 Each hit is judged by the words around it.  Quotation marks, or words of
 speech and reference nearby, count as quotation; other hits count as abuse,
@@ -18,7 +19,9 @@ nothing counts as toxic and all scores are near 0.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +40,7 @@ LEAST_TOXIC, LARGEST_CLEAN_SHARE = 3, 0.2
 #: Words on each side that decide whether a hit is quoted.
 CONTEXT = 5
 TOXIC_FROM = 0.3
-#: Distinct words remembered by a task before it starts afresh.
+#: Distinct words remembered by a Python worker before it starts afresh.
 REMEMBERED_WORDS = 200_000
 #: Bytes of text that are taken out of a batch together.
 TEXT_TOGETHER = 1 << 20
@@ -77,11 +80,13 @@ class FuzzyMatcher:
             self.term[node] = i
         self.edits_of = [min(most_edits, len(term) // letters_per_edit) for term in terms]
         self.alphabet = {sign for below in self.children for sign in below}
-        self.numbers: dict[frozenset, int] = {}
-        self.states: list[frozenset] = []
+        self.kinds = most_edits + 1
+        self.numbers: dict[bytes, int] = {}
+        self.states: list[bytes] = []  # node * kinds + edits for each node, which takes little memory
         self.steps: list[dict[str, int]] = []
         self.matches: list[tuple[int, int]] = []
         self.start = self.number_of({0: 0})
+        self.known: dict[str, tuple[int, int]] = {}
 
     def number_of(self, reached: dict[int, int]) -> int:
         """The state for these nodes and edits, after letters that the word may lack."""
@@ -92,13 +97,13 @@ class FuzzyMatcher:
                 if reached[node] + 1 <= self.allowed[child] and reached[node] + 1 < reached.get(child, 99):
                     reached[child] = reached[node] + 1
                     queue.append(child)
-        state = frozenset(reached.items())
+        state = array("I", sorted(node * self.kinds + edits for node, edits in reached.items())).tobytes()
         if state not in self.numbers:
             self.numbers[state] = len(self.states) if state else -1
             if state:
                 self.states.append(state)
                 self.steps.append({})
-                ends = [(edits, self.term[node]) for node, edits in state
+                ends = [(edits, self.term[node]) for node, edits in reached.items()
                         if self.term[node] >= 0 and edits <= self.edits_of[self.term[node]]]
                 self.matches.append(min(ends, default=(-1, -1)))
         return self.numbers[state]
@@ -106,7 +111,8 @@ class FuzzyMatcher:
     def step(self, number: int, sign: str) -> int:
         """Read a letter: the same one, another one in its place, or one too many."""
         reached: dict[int, int] = {}
-        for node, edits in self.states[number]:
+        for packed in array("I", self.states[number]):
+            node, edits = divmod(packed, self.kinds)
             moves = [(child, edits + (sign != letter)) for letter, child in self.children[node].items()]
             for child, spent in [*moves, (node, edits + 1)]:
                 if spent <= self.allowed[child] and spent < reached.get(child, 99):
@@ -127,23 +133,33 @@ class FuzzyMatcher:
             state = after
         return self.matches[state]
 
+    def closest(self, words: set[str]) -> dict[str, tuple[int, int]]:
+        """The best match within each of these words of a text, among others seen before."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        for word in words.difference(self.known):
+            self.known[word] = max((self.match(w) for w in WORD.findall(word.lower())), default=(-1, -1),
+                                   key=lambda m: (m[0] >= 0, -m[0]))
+        return self.known
+
+
+@lru_cache(maxsize=1)
+def matcher_of(terms: tuple[str, ...]) -> FuzzyMatcher:
+    """The matcher of a lexicon, kept in this process for the tasks to come."""
+    return FuzzyMatcher(list(terms))
+
 
 class ToxicityScorer:
     """Features of a text's lexicon hits, and their weights."""
 
     def __init__(self, lexicon: Lexicon, weights: np.ndarray | None = None):
         self.lexicon, self.weights = lexicon, weights
-        self.matcher = FuzzyMatcher(lexicon.terms)
-        self.known: dict[str, tuple[int, int]] = {}
+        self.terms = tuple(lexicon.terms)
 
     def hits(self, text: str) -> list[tuple[int, int, int]]:
         """(place among the words, edits, term) of each hit."""
-        words, known = text.split(), self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = max((self.matcher.match(w) for w in WORD.findall(word.lower())), default=(-1, -1),
-                              key=lambda m: (m[0] >= 0, -m[0]))
+        words = text.split()
+        known = matcher_of(self.terms).closest(set(words))
         return [(i, *known[word]) for i, word in enumerate(words) if known[word][0] >= 0]
 
     def features(self, text: str) -> list[float]:
