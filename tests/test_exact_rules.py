@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 
 import numpy as np
 import pytest
@@ -75,3 +76,22 @@ def test_stream_reads_a_table_of_part_files(spark, tmp_path):
     parts, single = [sorted(rows_of_spark(streams.streaming_pair_counts(spark, str(tmp_path / name))))
                      for name in ("parts", "single")]
     assert parts == single and parts
+
+
+def test_short_ratios_round_like_long_ones(spark):
+    # With ".0" a text takes the rules for numbers of any length.
+    pairs = spark.range(1, 400).select(F.col("id").alias("x")).crossJoin(spark.range(0, 420, 3).select(F.col("id").alias("y")))
+    short, long = F.concat_ws(":", "x", "y"), F.concat(F.concat_ws(":", "x", "y"), F.lit(".0"))
+    rates = pairs.select("x", "y", discount_rate(short).alias("short"), discount_rate(long).alias("long"))
+    assert rates.where("NOT short <=> long").collect() == []
+
+
+def test_usual_discounts_skip_the_rules_for_long_numbers(spark):
+    usual = spark.range(1_000_000).select(F.concat_ws(":", F.col("id") % 300 + 1, F.col("id") % 50).alias("d"))
+    unusual = usual.select(F.concat("d", F.lit(".0")).alias("d"))
+    seconds = []
+    for rows in (usual, unusual):
+        start = time.perf_counter()
+        rows.select(F.sum(discount_rate("d"))).collect()
+        seconds.append(time.perf_counter() - start)
+    assert seconds[0] < seconds[1] / 2
