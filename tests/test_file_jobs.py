@@ -104,3 +104,11 @@ def test_labeled_text_round_trip(spark, tmp_path, declared):
         assert back.schema == rows.schema
     got = Counter(rows_of_spark(back.select([F.col(c).cast(t) for c, t in rows.dtypes])))
     assert got == Counter(rows_of_spark(rows))
+
+
+def test_text_files_are_compressed(spark, tmp_path):
+    # Made-up feature rows: mostly zeros, as in the feature tables.
+    rows = spark.range(0, 5000, 1, 1).select("id", *[F.lit(0.0).alias(f"x{i}") for i in range(20)])
+    text.write_table_text(rows, str(tmp_path / "rows"))
+    assert sum(file.stat().st_size for file in (tmp_path / "rows").glob("part-*")) < 5000 * 20
+    assert Counter(text.read_table_text(spark, str(tmp_path / "rows"), rows.schema).collect()) == Counter(rows.collect())
