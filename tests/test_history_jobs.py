@@ -64,3 +64,13 @@ def test_gaps_of_odd_columns(spark):
     assert found["x"] == (3, 2, round(5 / 3, 9), 1.5, round(1 / 3, 9))
     assert found["y"] == (0, 2, None, 1.0, None) and found["z"] == (2, 2, 2.0, 2.0, 0.0)
     assert np.isclose(found["x"][4], 1 / 3)
+
+
+def test_few_shuffles_find_the_history(spark):
+    # Made-up rows: two receipts of one coupon.
+    log = spark.createDataFrame([(1, 5, 9, "10:1", 1, date(2016, 4, 1 + i), None) for i in range(2)], COUPON_LOG)
+
+    def shuffles(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hash")
+    assert shuffles(history.point_in_time_set(log)) <= 5
+    assert shuffles(history.experiment_set(log, jobs.EXPERIMENTS_START, jobs.EXPERIMENT_ENDS)) <= 9
