@@ -36,17 +36,17 @@ def day_events(log: DataFrame) -> DataFrame:
     coupon = F.col("coupon_id").isNotNull().cast("int")
     both = F.array(event("received_date", received=coupon), event("purchase_date", used=coupon, plain=1 - coupon))
     return (log.select(*LOG_COLUMNS, F.inline(both)).where("day IS NOT NULL AND received + used + plain > 0")
-            .select(*PAIR_KEYS, "day", *EVENTS,
+            .select(*PAIR_KEYS, "day", F.unix_date("day").alias("at"), *EVENTS,
                     *[F.when(F.col("received") == 1, F.col(c)).alias(c) for c in LOG_COLUMNS if c not in PAIR_KEYS]))
 
 
 def earlier_days(*keys: str) -> WindowSpec:
     """The rows with the same keys on all earlier days."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
 
 
 def later_days(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(-F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
 
 
 def sums_before(prefix: str, *keys: str) -> dict[str, Column]:
@@ -60,7 +60,7 @@ def with_customer_history(events: DataFrame) -> DataFrame:
 
 def with_merchant_history(receipts: DataFrame, events: DataFrame) -> DataFrame:
     """Add the counts of the merchant on all earlier days.  A receipt without customer or merchant has no history."""
-    daily = events.groupBy("merchant_id", "day").agg(*[F.sum(e).alias(e) for e in EVENTS])
+    daily = events.groupBy("merchant_id", "day", "at").agg(*[F.sum(e).alias(e) for e in EVENTS])
     history = daily.select("merchant_id", "day", *[c.alias(name) for name, c in sums_before("merchant", "merchant_id").items()])
     known = F.col("user_id").isNotNull() & F.col("merchant_id").isNotNull()
     return (receipts.join(history, ["merchant_id", "day"], "left")
@@ -80,11 +80,14 @@ def point_in_time_set(log: DataFrame, last_receipt: date = LAST_RECEIPT, within_
 
 def with_receipt_days(events: DataFrame) -> DataFrame:
     """Add the customer's coupon receipts of the same day, and the days since the last one, also of the
-    same coupon, and until the next one of the same coupon."""
+    same coupon, and until the next one of the same coupon.
+
+    The day is a number everywhere, so that the counts of a customer need only one sorting of the rows.
+    """
     received = F.when(F.col("received") == 1, F.col("day"))
     same = ["user_id", "coupon_id"]
     return events.withColumns({
-        "day_user_received": F.sum("received").over(Window.partitionBy("user_id", "day")),
+        "day_user_received": F.sum("received").over(Window.partitionBy("user_id", "at")),
         "days_since_last_receipt": F.datediff("day", F.max(received).over(earlier_days("user_id"))),
         "day_gap_before": F.datediff("day", F.max(received).over(earlier_days(*same))),
         "day_gap_after": F.datediff(F.min(received).over(later_days(*same)), "day")})
@@ -92,7 +95,7 @@ def with_receipt_days(events: DataFrame) -> DataFrame:
 
 def with_coupon_history(receipts: DataFrame, events: DataFrame) -> DataFrame:
     """Add how often anyone received the coupon on all earlier days."""
-    daily = events.where("received = 1").groupBy("coupon_id", "day").agg(F.count("*").alias("n"))
+    daily = events.where("received = 1").groupBy("coupon_id", "day", "at").agg(F.count("*").alias("n"))
     history = daily.select("coupon_id", "day", F.coalesce(F.sum("n").over(earlier_days("coupon_id")), F.lit(0)).alias("coupon_received"))
     return receipts.join(history, ["coupon_id", "day"])
 
@@ -102,7 +105,7 @@ def experiment_set(log: DataFrame, first: date, ends: dict[str, date], within_da
     first dataset of ``ends`` whose last day isn't over."""
     dataset = F.coalesce(*[F.when(F.col("received_date") <= F.lit(end), F.lit(name)) for name, end in ends.items()])
     events = day_events(log)
-    rows = (with_receipt_days(with_customer_history(events))
+    rows = (with_customer_history(with_receipt_days(events))
             .where((F.col("received") == 1) & (F.col("day") >= F.lit(first)) & F.col("user_id").isNotNull()
                    & F.col("merchant_id").isNotNull())
             .withColumn("dataset", dataset).where("dataset IS NOT NULL"))
