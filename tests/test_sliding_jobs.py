@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from redeemkit.operators.features import packed_counts
 from redeemkit.operators.sliding import months_before
 from redeemkit.plans import sliding as jobs
 from redeemkit.sources import tables
@@ -48,3 +49,12 @@ def test_history_lengths_without_rows(spark, tmp_path):
     tables.coupon_log(spark, sf_dir("sf0.001")).limit(0).write.parquet(f"{tmp_path}/coupon_log.parquet")
     rows = jobs.history_length_report(spark, str(tmp_path)).collect()
     assert sorted(tuple(r) for r in rows) == [(m, 0, 0, 0, None) for m in (1, 2, 3)]
+
+
+def test_two_counts_share_a_number(spark):
+    hits = {"even": F.col("id") % 2 == 0, "none": F.lit(None).cast("boolean"), "large": F.col("id") >= 7, "all": F.lit(True),
+            "first": F.col("id") == 0}
+    sums, counts = packed_counts(hits)
+    assert len(sums) == 3
+    assert spark.range(10).agg(*sums).select(*counts.values()).first().asDict() == {
+        "even": 5, "none": 0, "large": 3, "all": 10, "first": 1}
